@@ -22,7 +22,7 @@ keyed AS (
            row_number() OVER (ORDER BY date, delivered_at, record_id) AS job_number
     FROM parts
 ),
-ranked AS (
+by_posting AS (
     SELECT *,
            row_number() OVER (PARTITION BY title, company, city, state ORDER BY job_number DESC) AS _from_last,
            min(date) OVER (PARTITION BY title, company, city, state) AS first_date
@@ -30,5 +30,5 @@ ranked AS (
 ),
 postings AS (
     SELECT job_number AS job_id, title, company, state, city, first_date AS date, link, text
-    FROM ranked WHERE _from_last = 1
+    FROM by_posting WHERE _from_last = 1
 )

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _SQL_DIR = os.path.dirname(__file__)
 
+# Scheme and host of the job board the crawl reads; links in sightings are
+# relative to it.
+BOARD_URL = "https://jobs.example.test"
+
 
 def date_param(value, default: Column) -> Column:
     """A date parameter as a Column: ``None`` means ``default``."""
@@ -36,7 +40,28 @@ def reference_sql(name: str) -> str:
             lines.append(_read(line.split()[1]))
         else:
             lines.append(line)
-    return "\n".join(lines)
+    sql = "\n".join(lines)
+    if "__STOP_WORDS__" in sql:
+        words = ", ".join("'" + w.replace("'", "''") + "'" for w in packaged_stop_words())
+        sql = sql.replace("__STOP_WORDS__", f"[{words}]")
+    return sql
+
+
+def packaged_stop_words(language: str = "english") -> list[str]:
+    """Spark's default stop-word list, read from the installed MLlib jar.
+
+    The same list ``StopWordsRemover.loadDefaultStopWords`` returns, available
+    without a running JVM (for reference SQL).
+    """
+    import glob
+    import zipfile
+
+    import pyspark
+
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    with zipfile.ZipFile(jars[0]) as z:
+        text = z.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
+    return [w for w in text.split("\n") if w]
 
 
 def _read(name: str) -> str:
