@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.location import normalize_location
+from jobsift.operators import dimensions as D
 from jobsift.operators import postings as P
 from jobsift.plans.common import date_param
 from jobsift.sources import tables
@@ -64,3 +65,11 @@ def stale_postings(spark: SparkSession, data_dir: str, as_of=None, idle_days: in
 
 def daily_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.daily_new_postings(tables.sightings(spark, data_dir))
+
+
+def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.location_dimension(P.dedup_postings(tables.sightings(spark, data_dir)))
+
+
+def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.company_dimension(P.dedup_postings(tables.sightings(spark, data_dir)))
