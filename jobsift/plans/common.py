@@ -33,14 +33,7 @@ def reference_sql(name: str) -> str:
     are referred to by name (sightings, exemplars, searches,
     sighting_lines, raw_pages), so register them as views first.
     """
-    text = _read(name)
-    lines = []
-    for line in text.splitlines():
-        if line.startswith("--@include "):
-            lines.append(_read(line.split()[1]))
-        else:
-            lines.append(line)
-    sql = "\n".join(lines)
+    sql = _expand(_read(name))
     if "__STOP_WORDS__" in sql:
         words = ", ".join("'" + w.replace("'", "''") + "'" for w in packaged_stop_words())
         sql = sql.replace("__STOP_WORDS__", f"[{words}]")
@@ -64,6 +57,17 @@ def packaged_stop_words(language: str = "english") -> list[str]:
     return [w for w in text.split("\n") if w]
 
 
+def _expand(text: str) -> str:
+    lines = []
+    for line in text.splitlines():
+        stripped = line.strip()
+        if stripped.startswith("--@include "):
+            lines.append(_expand(_read(stripped.split()[1])))
+        else:
+            lines.append(line)
+    return "\n".join(lines)
+
+
 def _read(name: str) -> str:
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
