@@ -63,7 +63,8 @@ def default_stop_words(language: str = "english") -> tuple[str, ...]:
 def remove_stop_words(tokens: Column | str, stop_words=None) -> Column:
     """Tokens without stop words, keeping order and repeats."""
     words = default_stop_words() if stop_words is None else tuple(stop_words)
-    stop = F.array(*[F.lit(w) for w in words])
+    # A literal array (built once), not an array expression rebuilt per token.
+    stop = F.lit(list(words))
     return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, t))
 
 

@@ -68,14 +68,28 @@ def _x(c: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(c, pattern, group)
 
 
+def spread_scan(pages: DataFrame) -> DataFrame:
+    """Spread a page scan over all cores when it has fewer splits than that.
+
+    HTML parsing is CPU-bound. A large crawl is read in many splits and is
+    returned unchanged; a scan with fewer splits than the cluster's parallelism
+    (a small table in one row group) is redistributed round-robin. The split
+    count is planning metadata, so no job runs to decide.
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
 def listing_pages(pages: DataFrame) -> DataFrame:
     """Search-result pages fetched successfully."""
-    return pages.where((F.col("kind") == "listing") & (F.col("http_status") == 200))
+    return spread_scan(pages.where((F.col("kind") == "listing") & (F.col("http_status") == 200)))
 
 
 def posting_pages(pages: DataFrame) -> DataFrame:
     """Posting pages fetched successfully."""
-    return pages.where((F.col("kind") == "posting") & (F.col("http_status") == 200))
+    return spread_scan(pages.where((F.col("kind") == "posting") & (F.col("http_status") == 200)))
 
 
 def scheme_host(url: Column) -> Column:

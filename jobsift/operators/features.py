@@ -18,14 +18,35 @@ from jobsift.functions.text import bigrams, clean_text, md5_bucket, remove_stop_
 NUM_BUCKETS = 350
 
 
+def _filtered_tokens(postings: DataFrame, text_col: str, stop_words) -> DataFrame:
+    raw = postings.withColumn("_raw_tokens", tokenize(clean_text(F.col(text_col))))
+    return raw.withColumn("tokens", remove_stop_words(F.col("_raw_tokens"), stop_words)).drop("_raw_tokens")
+
+
 def with_terms(postings: DataFrame, text_col: str = "text", stop_words=None) -> DataFrame:
-    """Add ``clean_text``, ``tokens`` (stop words removed) and ``bigrams``."""
-    clean = clean_text(F.col(text_col))
-    return (
-        postings.withColumn("clean_text", clean)
-        .withColumn("tokens", remove_stop_words(tokenize(F.col("clean_text")), stop_words))
-        .withColumn("bigrams", bigrams(F.col("tokens")))
-    )
+    """Add ``tokens`` (stop words removed) and ``bigrams``."""
+    return _filtered_tokens(postings, text_col, stop_words).withColumn("bigrams", bigrams(F.col("tokens")))
+
+
+def _exploded_bigrams(postings: DataFrame, stop_words, distinct: bool = False) -> DataFrame:
+    """``(job_id, bigram)`` rows; the pair array is built inside the generator."""
+    tokens = _filtered_tokens(spread_by_key(postings.select("job_id", "text"), "job_id"), "text", stop_words)
+    pairs = bigrams(F.col("tokens"))
+    if distinct:
+        pairs = F.array_distinct(pairs)
+    return tokens.select("job_id", F.explode(pairs).alias("bigram"))
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on a unique key over the session's shuffle partitions.
+
+    Text featurization costs CPU per byte far above what adaptive execution
+    assumes when it merges small shuffle outputs, so the postings are spread
+    explicitly: every core gets a share of the texts, and a unique key cannot
+    skew.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
 
 
 def term_counts(postings: DataFrame, num_buckets: int = NUM_BUCKETS, stop_words=None) -> DataFrame:
@@ -35,8 +56,7 @@ def term_counts(postings: DataFrame, num_buckets: int = NUM_BUCKETS, stop_words=
     aggregate already completes each posting's counts; only the compact
     per-bucket rows are shuffled.
     """
-    terms = with_terms(postings.select("job_id", "text"), stop_words=stop_words)
-    grams = terms.select("job_id", F.explode("bigrams").alias("bigram"))
+    grams = _exploded_bigrams(postings, stop_words)
     return grams.groupBy("job_id", md5_bucket(F.col("bigram"), num_buckets).alias("bucket")).agg(
         F.count(F.lit(1)).alias("tf")
     )
@@ -76,6 +96,5 @@ def featurize(postings: DataFrame, num_buckets: int = NUM_BUCKETS, stop_words=No
 
 def bigram_document_frequency(postings: DataFrame, stop_words=None) -> DataFrame:
     """``(bigram, df)``: postings containing each bigram at least once."""
-    terms = with_terms(postings.select("job_id", "text"), stop_words=stop_words)
-    distinct_grams = terms.select("job_id", F.explode(F.array_distinct("bigrams")).alias("bigram"))
+    distinct_grams = _exploded_bigrams(postings, stop_words, distinct=True)
     return distinct_grams.groupBy("bigram").agg(F.count(F.lit(1)).alias("df"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import clean_text
 from jobsift.operators import features as FT
 from jobsift.operators import postings as P
 from jobsift.sources import tables
@@ -16,7 +17,7 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's text as lower-case ASCII words separated by single spaces."""
-    return FT.with_terms(_postings(spark, data_dir).select("job_id", "text")).select("job_id", "clean_text")
+    return _postings(spark, data_dir).select("job_id", clean_text(F.col("text")).alias("clean_text"))
 
 
 def posting_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,23 +28,38 @@ class RankingInputs:
     """The intermediate tables of one ranking run."""
 
     postings: DataFrame
-    features: DataFrame
     idf: DataFrame
     matches: DataFrame
     as_of: Column
 
+    def features_of(self, subset: DataFrame) -> DataFrame:
+        """TF-IDF rows of the postings in ``subset`` (by job_id), IDF over all postings."""
+        chosen = self.postings.join(subset.select("job_id").distinct(), "job_id", "left_semi")
+        return FT.apply_idf(FT.term_counts(chosen), self.idf)
+
+    def all_features(self) -> DataFrame:
+        return FT.apply_idf(FT.term_counts(self.postings), self.idf)
+
 
 def ranking_inputs(sightings: DataFrame, exemplars: DataFrame, as_of=None) -> RankingInputs:
+    """Postings, the IDF fitted on all of them, exemplar matches and ``as_of``.
+
+    The full pass over every posting's text only counts document frequencies
+    (a table of one row per bucket); TF-IDF rows are built later for the
+    postings a job actually scores.
+    """
     postings = P.dedup_postings(sightings)
-    features, idf = FT.featurize(postings)
+    idf = FT.fit_idf(FT.term_counts(postings), FT.posting_count(postings))
     matches = S.exemplar_matches(postings, exemplars)
-    return RankingInputs(postings, features, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
+    return RankingInputs(postings, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
 
 
 def ranked_lists(inputs: RankingInputs, horizon_days: int = R.HORIZON_DAYS) -> DataFrame:
     """Ranked region lists: ``region, rank, job_id, title, company, date, city, state, link, score``."""
     candidates = R.ranking_candidates(inputs.postings, inputs.as_of, horizon_days)
-    scores = S.mean_scores(candidates, inputs.features, inputs.matches)
+    scored_ids = candidates.select("job_id").unionByName(inputs.matches.select("job_id"))
+    features = inputs.features_of(scored_ids)
+    scores = S.mean_scores(candidates, features, inputs.matches)
     ranked = R.rank_within_regions(candidates.join(scores, "job_id"))
     return ranked.select(*R.RANKED_COLUMNS)
 
@@ -86,17 +101,17 @@ def exemplar_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exemplar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return S.exemplar_vectors(inputs.features, inputs.matches)
+    return S.exemplar_vectors(inputs.features_of(inputs.matches), inputs.matches)
 
 
 def exemplar_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return S.pair_scores(inputs.postings, inputs.features, inputs.matches)
+    return S.pair_scores(inputs.postings, inputs.all_features(), inputs.matches)
 
 
 def mean_exemplar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return S.mean_scores(inputs.postings, inputs.features, inputs.matches)
+    return S.mean_scores(inputs.postings, inputs.all_features(), inputs.matches)
 
 
 def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
