@@ -19,7 +19,9 @@ from jobsift.operators import features as FT
 from jobsift.operators import postings as P
 from jobsift.operators import ranking as R
 from jobsift.operators import scoring as S
+from jobsift.operators import similarity as SIM
 from jobsift.plans.common import BOARD_URL, date_param
+from jobsift.session import reuse
 from jobsift.sources import tables
 
 
@@ -48,7 +50,7 @@ def ranking_inputs(sightings: DataFrame, exemplars: DataFrame, as_of=None) -> Ra
     (a table of one row per bucket); TF-IDF rows are built later for the
     postings a job actually scores.
     """
-    postings = P.dedup_postings(sightings)
+    postings = reuse(P.dedup_postings(sightings))
     idf = FT.fit_idf(FT.term_counts(postings), FT.posting_count(postings))
     matches = S.exemplar_matches(postings, exemplars)
     return RankingInputs(postings, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
@@ -149,3 +151,26 @@ def company_posting_counts(spark: SparkSession, data_dir: str, as_of=None, days:
         F.count(F.lit(1)).alias("postings"),
         F.count(F.when(is_recent, F.lit(1))).alias("recent"),
     )
+
+
+def _candidate_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    inputs = _inputs(spark, data_dir, as_of)
+    ranked = ranked_lists(inputs)
+    return reuse(inputs.features_of(ranked))
+
+
+def similar_posting_pairs(spark: SparkSession, data_dir: str, as_of=None, threshold: float = 0.9) -> DataFrame:
+    """Pairs of ranked (recent relevant) postings with near-identical text, exactly."""
+    return SIM.similar_pairs(_candidate_features(spark, data_dir, as_of), threshold)
+
+
+def approx_similar_postings(spark: SparkSession, data_dir: str, as_of=None, threshold: float = 0.9) -> DataFrame:
+    """Near-identical ranked postings found by sign hashing, verified exactly."""
+    return SIM.approx_similar_pairs(_candidate_features(spark, data_dir, as_of), threshold)
+
+
+def exemplar_neighbors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per active exemplar, the k most similar other postings over all history."""
+    inputs = _inputs(spark, data_dir)
+    pairs = S.pair_scores(inputs.postings, inputs.all_features(), inputs.matches)
+    return SIM.nearest_to_exemplars(pairs, inputs.matches, k)

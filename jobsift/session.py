@@ -43,3 +43,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def reuse(df):
+    """Materialize an intermediate that several branches of one job read.
+
+    With a checkpoint folder (the cluster's shared ``spark.checkpoint.dir``)
+    the rows are written there and lineage is cut, so a lost executor costs a
+    re-read, not a recomputation. Without one they are persisted in memory and
+    on disk; lost blocks are then recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
