@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.titles import classify_title
+from jobsift.operators import backfill as BF
 from jobsift.operators import features as FT
 from jobsift.operators import postings as P
 from jobsift.operators import ranking as R
@@ -174,3 +175,20 @@ def exemplar_neighbors(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     inputs = _inputs(spark, data_dir)
     pairs = S.pair_scores(inputs.postings, inputs.all_features(), inputs.matches)
     return SIM.nearest_to_exemplars(pairs, inputs.matches, k)
+
+
+def ranking_backfill(spark: SparkSession, data_dir: str, start=None, end=None, days: int = 14) -> DataFrame:
+    """Ranked lists as published on each day of [start, end] (default: the last
+    ``days`` crawl days), each from the sightings dated on or before that day."""
+    s = tables.sightings(spark, data_dir)
+    end_c = date_param(end, P.latest_valid_date(s))
+    start_c = date_param(start, F.date_sub(end_c, days - 1))
+    return BF.ranked_history(s, tables.exemplars(spark, data_dir), start_c, end_c)
+
+
+def ranked_list_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """How each region's list changed from the day before ``as_of``."""
+    s = tables.sightings(spark, data_dir)
+    day = date_param(as_of, P.latest_valid_date(s))
+    both = reuse(BF.ranked_history(s, tables.exemplars(spark, data_dir), F.date_sub(day, 1), day))
+    return R.list_changes(both.where(F.col("as_of") == F.date_sub(day, 1)), both.where(F.col("as_of") == day))
