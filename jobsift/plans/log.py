@@ -40,3 +40,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.approx_distinct_postings_per_day(tables.sightings(spark, data_dir))
+
+
+def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write records failing a rule, with the rule, to a quarantine table."""
+    from jobsift.sources.sinks import append_new
+
+    checked = Q.validate(tables.sightings(spark, data_dir)).where("reason IS NOT NULL")
+    append_new(checked, path, "record_id")

@@ -132,3 +132,41 @@ def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), F.array_sort(F.collect_list("search_id")).alias("search_ids")
     )
     return agg.where(F.col("searches") >= 2)
+
+
+def _fetch_hour(pages: DataFrame) -> DataFrame:
+    """Listing page id -> the UTC hour it was fetched, as ``yyyy-MM-dd-HH``."""
+    t = SR.utc_parts(F.col("fetched_at"))
+    return X.listing_pages(pages).select(
+        F.col("page_id"),
+        F.format_string("%04d-%02d-%02d-%02d", t["year"], t["month"], t["day"], t["hour"]).alias("fetch_hour"),
+    )
+
+
+def write_ingest(records: DataFrame, rejects: DataFrame, pages: DataFrame, log_path: str, rejects_path: str) -> None:
+    """Append accepted records (JSON, by listing fetch hour) and rejected cards;
+    cards already written are skipped, so reruns add no duplicates."""
+    from jobsift.sources.sinks import append_new
+
+    hours = _fetch_hour(pages)
+    append_new(records.join(hours, "page_id"), log_path, ["page_id", "pos"], fmt="json", partition_by=["fetch_hour"])
+    append_new(rejects.join(hours, "page_id"), rejects_path, ["page_id", "pos"], partition_by=["fetch_hour"])
+
+
+def write_replayed_window(records: DataFrame, pages: DataFrame, log_path: str) -> None:
+    """Replace the replayed window's fetch hours in the ingest sink."""
+    from jobsift.sources.sinks import replace_partitions
+
+    replace_partitions(records.join(_fetch_hour(pages), "page_id"), log_path, ["fetch_hour"], fmt="json")
+
+
+def write_archive(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Store each page's HTML once under its archive folders; already archived
+    pages are skipped."""
+    from jobsift.sources.sinks import append_new
+
+    keyed = SR.with_archive_key(tables.raw_pages(spark, data_dir), tables.searches(spark, data_dir))
+    cols = ["page_id", "kind", "archive_key", "html", "year", "month", "day", "hour", "role", "location"]
+    append_new(
+        keyed.select(*cols), path, "page_id", partition_by=["year", "month", "day", "hour", "role", "location"]
+    )

@@ -192,3 +192,10 @@ def ranked_list_changes(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     day = date_param(as_of, P.latest_valid_date(s))
     both = reuse(BF.ranked_history(s, tables.exemplars(spark, data_dir), F.date_sub(day, 1), day))
     return R.list_changes(both.where(F.col("as_of") == F.date_sub(day, 1)), both.where(F.col("as_of") == day))
+
+
+def write_backfill(ranked_days: DataFrame, path: str) -> None:
+    """Write each day's lists to its own ``as_of`` partition, replacing it on rerun."""
+    from jobsift.sources.sinks import replace_partitions
+
+    replace_partitions(ranked_days, path, ["as_of"])

@@ -112,3 +112,30 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         )
     )
     return agg.where(F.col("copies") >= 2).select("first_line_id", "copies", "paths")
+
+
+def write_json_lines(sightings: DataFrame, path: str) -> None:
+    """Write the log as newline-terminated JSON, partitioned by crawl date.
+
+    Records with a null or malformed date go to the ``crawl_date=invalid``
+    partition. Only the dates present are replaced, so a rerun leaves one
+    copy of each record.
+    """
+    from jobsift.sources.sinks import replace_partitions
+
+    lines = sighting_json_lines(sightings).select(
+        F.coalesce(F.date_format(strict_date(F.col("date")), "yyyy-MM-dd"), F.lit("invalid")).alias("crawl_date"),
+        "line",
+    )
+    replace_partitions(lines, path, ["crawl_date"], fmt="text")
+
+
+def write_parsed_lines(parsed: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Append good records to the sighting table (by delivery hour) and the
+    other lines, with their reason, to the quarantine; reruns add nothing."""
+    from jobsift.sources.sinks import append_new
+
+    good = parsed.where(F.col("reason").isNull()).drop("reason", "path")
+    append_new(good, table_path, "line_id", partition_by=["delivered_hour"])
+    bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "path", "reason")
+    append_new(bad, quarantine_path, "line_id")
