@@ -24,6 +24,8 @@ inside them never becomes a card.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,11 +241,18 @@ def ingest(pages: DataFrame, listings: DataFrame | None = None) -> tuple[DataFra
     return records, rejects
 
 
+def utc_timestamp(text) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` parameter read as UTC, whatever the session zone."""
+    t = _dt.datetime.fromisoformat(str(text))
+    parts = (t.year, t.month, t.day, t.hour, t.minute, t.second)
+    return F.make_timestamp(*[F.lit(v) for v in parts], F.lit("UTC"))
+
+
 def ingest_window(pages: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
     """Ingestion of the listing pages fetched in ``[start, end)``; posting pages
     are looked up in the whole table under the same-day rule."""
-    start_ts = F.to_timestamp(F.lit(str(start))) if not isinstance(start, Column) else start
-    end_ts = F.to_timestamp(F.lit(str(end))) if not isinstance(end, Column) else end
+    start_ts = start if isinstance(start, Column) else utc_timestamp(start)
+    end_ts = end if isinstance(end, Column) else utc_timestamp(end)
     window = pages.where((F.col("kind") == "listing") & (F.col("fetched_at") >= start_ts) & (F.col("fetched_at") < end_ts))
     return ingest(pages, window)
 

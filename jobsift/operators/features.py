@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.session import reuse
 from jobsift.functions.text import bigrams, clean_text, md5_bucket, remove_stop_words, tokenize
 
 NUM_BUCKETS = 350
@@ -88,8 +89,12 @@ def apply_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def featurize(postings: DataFrame, num_buckets: int = NUM_BUCKETS, stop_words=None):
-    """Fit IDF on all ``postings`` and return ``(features, idf)``."""
-    tf = term_counts(postings, num_buckets, stop_words)
+    """Fit IDF on all ``postings`` and return ``(features, idf)``.
+
+    The term counts feed both the IDF and the weights, so they are
+    materialized once.
+    """
+    tf = reuse(term_counts(postings, num_buckets, stop_words))
     idf = fit_idf(tf, posting_count(postings))
     return apply_idf(tf, idf), idf
 

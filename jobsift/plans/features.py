@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import clean_text
 from jobsift.operators import features as FT
 from jobsift.operators import postings as P
+from jobsift.session import reuse
 from jobsift.sources import tables
 
 
@@ -15,6 +16,11 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.dedup_postings(tables.sightings(spark, data_dir))
 
 
+def _shared_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings materialized once, for jobs that read them twice (texts and N)."""
+    return reuse(_postings(spark, data_dir))
+
+
 def clean_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's text as lower-case ASCII words separated by single spaces."""
     return _postings(spark, data_dir).select("job_id", clean_text(F.col("text")).alias("clean_text"))
@@ -30,12 +36,12 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings = _postings(spark, data_dir)
+    postings = _shared_postings(spark, data_dir)
     return FT.fit_idf(FT.term_counts(postings), FT.posting_count(postings))
 
 
 def featurize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, _ = FT.featurize(_postings(spark, data_dir))
+    features, _ = FT.featurize(_shared_postings(spark, data_dir))
     return features
 
 
@@ -46,7 +52,7 @@ def frequent_bigrams(spark: SparkSession, data_dir: str, n: int = 50) -> DataFra
     per-task limit before the single final ranking, so only n rows per task
     travel.
     """
-    postings = _postings(spark, data_dir)
+    postings = _shared_postings(spark, data_dir)
     df = FT.bigram_document_frequency(postings)
     order = Window.orderBy(F.col("df").desc(), F.col("bigram").cast("binary"))
     top = df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
