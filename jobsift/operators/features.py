@@ -103,3 +103,16 @@ def bigram_document_frequency(postings: DataFrame, stop_words=None) -> DataFrame
     """``(bigram, df)``: postings containing each bigram at least once."""
     distinct_grams = _exploded_bigrams(postings, stop_words, distinct=True)
     return distinct_grams.groupBy("bigram").agg(F.count(F.lit(1)).alias("df"))
+
+
+def to_ml_vectors(features: DataFrame, num_buckets: int = NUM_BUCKETS, weight: str = "weight") -> DataFrame:
+    """``(job_id, features)`` with MLlib dense vectors, for use with ``pyspark.ml``
+    estimators (for example ``BucketedRandomProjectionLSH``)."""
+    from pyspark.ml.functions import array_to_vector
+
+    per_job = features.groupBy("job_id").agg(F.map_from_entries(F.collect_list(F.struct("bucket", weight))).alias("_m"))
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(num_buckets - 1)),
+        lambda i: F.coalesce(F.element_at(F.col("_m"), i).cast("double"), F.lit(0.0)),
+    )
+    return per_job.select("job_id", array_to_vector(dense).alias("features"))

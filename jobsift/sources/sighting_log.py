@@ -139,3 +139,19 @@ def write_parsed_lines(parsed: DataFrame, table_path: str, quarantine_path: str)
     append_new(good, table_path, "line_id", partition_by=["delivered_hour"])
     bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "path", "reason")
     append_new(bad, quarantine_path, "line_id")
+
+
+def read_json_log(spark, path: str) -> DataFrame:
+    """Read stored JSON-lines log files (a folder or glob) with a declared schema.
+
+    Lines that do not parse are kept with their text in ``_corrupt_record``;
+    ``_file`` names the file each line came from.
+    """
+    schema = ", ".join(f"{f} string" for f in FIELDS) + ", _corrupt_record string"
+    df = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    return df.select("*", F.col("_metadata.file_path").alias("_file"))

@@ -76,3 +76,21 @@ def test_daily_refresh_rerun_gives_same_state(spark, sf0001, tmp_path):
 def test_job_runs_on_odd_tables(spark, data_root, module, name):
     df = getattr(module, name)(spark, os.path.join(data_root, "odd"))
     assert df.count() >= 0
+
+
+def test_json_log_reader_round_trip(spark, sf0001, tmp_path):
+    s = tables.sightings(spark, sf0001)
+    out = str(tmp_path / "log")
+    L.write_json_lines(s, out)
+    back = L.read_json_log(spark, out)
+    assert not back.select("title", "_corrupt_record").where("_corrupt_record IS NOT NULL").collect()
+    stored = s.dropDuplicates(["record_id"]).select(*L.FIELDS)
+    assert sorted(map(repr, back.select(*L.FIELDS).collect())) == sorted(map(repr, stored.collect()))
+
+
+def test_ml_vectors_hold_the_weights(spark):
+    from jobsift.operators.features import to_ml_vectors
+
+    feats = spark.createDataFrame([(1, 3, 2.0), (1, 349, 0.5), (2, 0, 1.0)], "job_id long, bucket int, weight double")
+    vecs = {r["job_id"]: r["features"] for r in to_ml_vectors(feats).collect()}
+    assert vecs[1][3] == 2.0 and vecs[1][349] == 0.5 and vecs[1].size == 350 and vecs[2][0] == 1.0
