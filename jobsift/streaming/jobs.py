@@ -81,16 +81,29 @@ def daily_counts_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ):
-    """Start the running per-date counts; results are under ``out/counts``."""
+    """Start the running per-date counts; returns the running query.
+
+    The distinct valid records are kept as a state table partitioned by crawl
+    date. Repeated deliveries share their date, so each batch reads only the
+    partitions of the dates it touches, appends the records not seen yet and
+    rewrites those dates' counts. Late records update their date's counts;
+    work per batch is bounded by the dates it touches, not by the whole log.
+    """
     records_path = os.path.join(out, "records")
     counts_path = os.path.join(out, "counts")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         valid = valid_sightings(batch).select("record_id", "date", "title", "company")
-        append_new(valid, records_path, "record_id")
-        records = read_if_exists(batch.sparkSession, records_path)
-        touched = valid.select("date").distinct()
-        day_records = records.join(touched, "date", "left_semi")
+        days = sorted({r[0] for r in valid.select("date").distinct().collect()})
+        if not days:
+            return
+        day_filter = F.col("date").isin(*days)
+        existing = read_if_exists(session, records_path)
+        seen = None if existing is None else existing.where(day_filter)
+        fresh = valid if seen is None else valid.join(seen.select("record_id"), "record_id", "left_anti")
+        fresh.write.mode("append").partitionBy("date").parquet(records_path)
+        day_records = session.read.parquet(records_path).where(day_filter)
         per_record = day_records.groupBy("date").agg(F.count(F.lit(1)).alias("records"))
         per_pair = (
             day_records.select("date", "title", "company")
@@ -102,9 +115,11 @@ def daily_counts_stream(
         replace_partitions(counts.withColumn("day", F.col("date").cast("string")), counts_path, ["day"])
 
     stream = _source(spark, source, tables.SIGHTINGS_SCHEMA, max_files)
-    return _trigger(
-        stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
-    ).start()
+    return [
+        _trigger(
+            stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
+        ).start()
+    ]
 
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
