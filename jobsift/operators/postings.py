@@ -46,7 +46,7 @@ def valid_sightings(sightings: DataFrame, distinct_records: bool = True) -> Data
     With ``distinct_records=False`` repeated deliveries are kept, for
     aggregates that copies cannot change (min, max, max_by).
     """
-    valid = with_crawl_date(sightings).where(F.col("date").isNotNull())
+    valid = with_crawl_date(sightings.where(F.col("date").isNotNull())).where(F.col("date").isNotNull())
     return valid.dropDuplicates(["record_id"]) if distinct_records else valid
 
 
@@ -83,12 +83,16 @@ def number_sightings(valid: DataFrame, slices: int = 32) -> DataFrame:
 def posting_aggregate(valid_keyed: DataFrame) -> DataFrame:
     """One row per posting key: first date and the latest sighting's id, link, text.
 
-    Input may hold repeated deliveries; they cannot change min or max_by.
+    Input may hold repeated deliveries; they cannot change min or max_by. Each
+    field is its own aggregate (the order key is unique, so all pick the same
+    sighting), so a job that needs no link or text never reads them.
     """
     order = F.struct(*[F.col(c) for c in SIGHTING_ORDER])
     return valid_keyed.groupBy(*POSTING_KEY).agg(
         F.min("date").alias("date"),
-        F.max_by(F.struct("record_id", "link", "text"), order).alias("_latest"),
+        F.max_by("record_id", order).alias("_last_id"),
+        F.max_by("link", order).alias("_last_link"),
+        F.max_by("text", order).alias("_last_text"),
     )
 
 
@@ -97,18 +101,27 @@ def dedup_postings(sightings: DataFrame, slices: int = 32) -> DataFrame:
     valid = valid_sightings(sightings, distinct_records=False)
     numbers = number_sightings(valid, slices).select("record_id", "job_number")
     agg = posting_aggregate(with_posting_key(valid))
-    return agg.join(numbers, F.col("_latest.record_id") == numbers["record_id"]).select(
+    return agg.join(numbers, agg["_last_id"] == numbers["record_id"]).select(
         F.col("job_number").alias("job_id"),
         "title",
         "company",
         "state",
         "city",
         "date",
-        F.col("_latest.link").alias("link"),
-        F.col("_latest.text").alias("text"),
+        F.col("_last_link").alias("link"),
+        F.col("_last_text").alias("text"),
     )
 
 
+def postings_without_ids(sightings: DataFrame) -> DataFrame:
+    """Posting key and first-seen date, for jobs that need no job_id.
+
+    Skips the numbering of sightings entirely.
+    """
+    valid = with_posting_key(valid_sightings(sightings, distinct_records=False))
+    return valid.groupBy(*POSTING_KEY).agg(F.min("date").alias("date"))
+
+
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """Each posting's earliest valid sighting: date and record_id."""
     valid = with_posting_key(valid_sightings(sightings, distinct_records=False))
@@ -126,14 +139,16 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
     valid = with_posting_key(valid_sightings(sightings, distinct_records=False))
     order = F.struct(*[F.col(c) for c in SIGHTING_ORDER])
     agg = valid.groupBy(*POSTING_KEY).agg(
-        F.max_by(F.struct("date", "record_id", "link", "text"), order).alias("_last")
+        F.max_by(F.struct("date", "record_id"), order).alias("_last"),
+        F.max_by("link", order).alias("link"),
+        F.max_by("text", order).alias("text"),
     )
     return agg.select(
         *POSTING_KEY,
         F.col("_last.date").alias("last_date"),
         F.col("_last.record_id").alias("last_record_id"),
-        F.col("_last.link").alias("link"),
-        F.col("_last.text").alias("text"),
+        "link",
+        "text",
     )
 
 

@@ -68,8 +68,8 @@ def daily_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.location_dimension(P.dedup_postings(tables.sightings(spark, data_dir)))
+    return D.location_dimension(P.postings_without_ids(tables.sightings(spark, data_dir)))
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.company_dimension(P.dedup_postings(tables.sightings(spark, data_dir)))
+    return D.company_dimension(P.postings_without_ids(tables.sightings(spark, data_dir)))

@@ -146,7 +146,7 @@ def company_posting_counts(spark: SparkSession, data_dir: str, as_of=None, days:
     """Relevant postings per company and region: all history and first seen recently."""
     s = tables.sightings(spark, data_dir)
     as_of = date_param(as_of, P.latest_valid_date(s))
-    pop = R.in_regions(R.relevant(P.dedup_postings(s)))
+    pop = R.in_regions(R.relevant(P.postings_without_ids(s)))
     is_recent = F.col("date") >= F.date_sub(as_of, days)
     return pop.groupBy("company", "region").agg(
         F.count(F.lit(1)).alias("postings"),

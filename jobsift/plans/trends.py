@@ -11,8 +11,8 @@ from jobsift.sources import tables
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings = P.dedup_postings(tables.sightings(spark, data_dir))
-    return T.population(postings.select("job_id", "title", "state", "date"))
+    postings = P.postings_without_ids(tables.sightings(spark, data_dir))
+    return T.population(postings.select("title", "state", "date"))
 
 
 def region_trends(spark: SparkSession, data_dir: str) -> DataFrame:
