@@ -156,8 +156,9 @@ def company_posting_counts(spark: SparkSession, data_dir: str, as_of=None, days:
 
 def _candidate_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     inputs = _inputs(spark, data_dir, as_of)
-    ranked = ranked_lists(inputs)
-    return reuse(inputs.features_of(ranked))
+    # Every candidate gets a rank, so the candidates are the ranked postings.
+    candidates = R.ranking_candidates(inputs.postings, inputs.as_of)
+    return reuse(inputs.features_of(candidates))
 
 
 def similar_posting_pairs(spark: SparkSession, data_dir: str, as_of=None, threshold: float = 0.9) -> DataFrame:
