@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import glob
 import os
+import zipfile
 
-from pyspark.sql import Column
+import pyspark
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SQL_DIR = os.path.dirname(__file__)
@@ -41,20 +45,19 @@ def reference_sql(name: str) -> str:
 
 
 def packaged_stop_words(language: str = "english") -> list[str]:
-    """Spark's default stop-word list, read from the installed MLlib jar.
+    """Spark's default stop-word list.
 
-    The same list ``StopWordsRemover.loadDefaultStopWords`` returns, available
-    without a running JVM (for reference SQL).
+    The same list ``StopWordsRemover.loadDefaultStopWords`` returns. It is read
+    from the MLlib jar of the installation (beside the ``pyspark`` package or under
+    ``SPARK_HOME``), or else through the running session.
     """
-    import glob
-    import zipfile
-
-    import pyspark
-
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    with zipfile.ZipFile(jars[0]) as z:
-        text = z.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
-    return [w for w in text.split("\n") if w]
+    homes = [os.path.dirname(pyspark.__file__), os.environ.get("SPARK_HOME", "")]
+    for jar in [j for home in homes if home for j in glob.glob(os.path.join(home, "jars", "spark-mllib_*.jar"))]:
+        with zipfile.ZipFile(jar) as z:
+            text = z.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt").decode("utf-8")
+        return [w for w in text.split("\n") if w]
+    SparkSession.builder.getOrCreate()
+    return StopWordsRemover.loadDefaultStopWords(language)
 
 
 def _expand(text: str) -> str:
