@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 HOT_TEXTS = 1000  # rows of the only broadcast table
 SLICE_ROWS = 100
+HEAD = 32  # characters of a text in a range's bounds, which Spark samples to the driver
 
 
 def normalized(text: Column) -> Column:
@@ -46,9 +47,11 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     sliced = texts.join(F.broadcast(hot), "_digest", "left").withColumn(
         "_slice", F.coalesce(F.pmod(F.xxhash64("_id"), slices), F.lit(0))
     )
-    equal = Window.partitionBy("_text", "_slice")
+    # Head and digest order texts as fully as their whole contents would, at a fixed size.
+    sliced = sliced.withColumn("_head", F.left("_text", F.lit(HEAD)))
+    equal = Window.partitionBy("_head", "_digest", "_slice", "_text")
     in_order = equal.orderBy(F.col("_id").asc_nulls_last())
-    found = sliced.repartitionByRange("_text", "_slice").select(
+    found = sliced.repartitionByRange("_head", "_digest", "_slice").select(
         "_id",
         "_digest",
         F.row_number().over(in_order).alias("_place"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import exact_dedup, line_dedup
+from jobsift.llm import exact_dedup, line_dedup, tokenize
 from jobsift.sources.tables import read_table
 
 
@@ -18,3 +18,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier document (or line) already has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    definition = tokenize.tokenizer_file("byte_bpe_50k.json")
+    encoded = tokenize.encode(read_table(spark, data_dir, "documents"), definition)
+    return tokenize.decode(encoded, definition).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    definition = tokenize.tokenizer_file("word_bpe_49k.json")
+    counted = tokenize.count_tokens(read_table(spark, data_dir, "documents"), definition)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
