@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import exact_dedup, line_dedup, tokenize
+from jobsift.llm import class_lm, exact_dedup, line_dedup, quality, tokenize, toxicity
 from jobsift.sources.tables import read_table
 
 
@@ -37,3 +37,31 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 2048)
     definition = tokenize.tokenizer_file("word_bpe_49k.json")
     counted = tokenize.count_tokens(read_table(spark, data_dir, "documents"), definition)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def _scored(spark: SparkSession, data_dir: str, classifier, folds: int, held_out: int, least: float) -> DataFrame:
+    """Score all documents with a model that has seen no label of the held-out fold."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    mine = quality.fold(F.col("doc_id"), folds) == held_out
+    model = classifier.fit(docs.filter(~mine), labels.filter(~mine))
+    scored = classifier.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", mine.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; one in five labels is held out."""
+    return _scored(spark, data_dir, quality, 5, 0, 0.3)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic; one in three labels is held out."""
+    return _scored(spark, data_dir, toxicity, 3, 1, 0.7)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text under a class-based model and a unigram model; one fold in seven is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = quality.fold(F.col("doc_id"), 7) == 2
+    model, counts = class_lm.fit(docs.filter(~held_out))
+    scored = class_lm.score(docs, model, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -73,11 +73,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of a text column with their hashes."""
+# Everything in ASCII but letters and digits, for words without punctuation.
+NOT_ALPHANUMERIC = (_BYTES < 128) & ~np.array([chr(b).isalnum() for b in range(256)])
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE) -> Words:
+    """All words of a text column with their hashes; ``separators`` tells for each byte if it ends a word."""
     data, starts = text_bytes(texts)
     n = len(data)
-    filled = ~_IS_SPACE[data]
+    filled = ~separators[data]
     first, last = filled.copy(), filled.copy()
     first[1:] &= ~filled[:-1]
     last[:-1] &= ~filled[1:]
