@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import class_lm, exact_dedup, line_dedup, quality, tokenize, toxicity
+from jobsift.llm import class_lm, exact_dedup, line_dedup, quality, similar, tokenize, toxicity
 from jobsift.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     model, counts = class_lm.fit(docs.filter(~held_out))
     scored = class_lm.score(docs, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with at least 90 % of their three-word sequences in common."""
+    return similar.similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
