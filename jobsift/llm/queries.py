@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import class_lm, exact_dedup, line_dedup, quality, similar, tokenize, toxicity
+from jobsift.llm import class_lm, decontaminate, exact_dedup, line_dedup, passages, quality, similar, tokenize, toxicity
 from jobsift.sources.tables import read_table
 
 
@@ -70,3 +70,14 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least 90 % of their three-word sequences in common."""
     return similar.similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that copy or paraphrase a benchmark item."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return decontaminate.contaminated_passages(docs, items)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share with an earlier document, exactly or with small edits."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
