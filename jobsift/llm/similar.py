@@ -10,8 +10,8 @@ trees: sets that may differ in at most d n-grams are cut into more than d groups
 similar sets have an equal group, whose content is their common key. No pair is lost.
 
 Equal sets are compared once. Before a tree is searched, each set is compared with the
-smallest of its key, which already joins most of a large group of copies; the search
-then only covers sets that are not joined yet. So the work follows the number of sets
+most central of its key, the one that shares most keys with others; that already joins
+most of a large group of copies. The search then only covers sets that are not joined yet. So the work follows the number of sets
 and not of pairs.
 """
 
@@ -24,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.llm.buckets import bucket_count, gather, pack
 from jobsift.llm.components import components
 from jobsift.llm.words import blocks, first_distinct, join_hashes, mix, ngrams, split_words
 from jobsift.session import reuse
 
-DIMENSIONS = 16
+DIMENSIONS = 64
+BROADCAST_IDS = 4_000_000  # most identifiers that are broadcast to pick texts; more are joined by a shuffle
 TREE_ROWS = 5000  # most points that one task indexes for a key
 LEAF = 16
+_HELD_KEYS = 2_000_000  # keys that a task packs at a time
 
 # First sizes of the classes within which sets are cut alike, each half as large again.
 _SIZES = np.unique(np.ceil(1.5 ** np.arange(0, 75)).astype(np.int64))
@@ -134,33 +137,77 @@ class RTree:
         return q[keep], self.order[box[keep]]
 
 
-def _describe(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
-    """Set size, set hash, point and keys of every text."""
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    """Set size, set hash and point of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, text_col):
-                row, value = shingle_sets(block.column(1), n)
+            for block in blocks(batch, "_text"):
                 count = block.num_rows
-                sizes = np.bincount(row, minlength=count)
-                text, keys = _keys(row, value, sizes, percent)
-                order = np.argsort(text, kind="stable")
-                ends = np.append(0, np.cumsum(np.bincount(text, minlength=count))).astype(np.int32)
+                row, value = shingle_sets(block.column("_text"), n)
                 dimension = (value % np.uint64(DIMENSIONS)).astype(np.int64)
                 points = np.bincount(row * DIMENSIONS + dimension, minlength=count * DIMENSIONS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        block.column(0),
-                        pa.array(sizes, pa.int64()),
+                        block.column("_id"),
+                        pa.array(np.bincount(row, minlength=count), pa.int64()),
                         pa.array(_set_hashes(row, value, count).view(np.int64)),
                         pa.ListArray.from_arrays(np.arange(0, count * DIMENSIONS + 1, DIMENSIONS, dtype=np.int32), pa.array(points)),
-                        pa.ListArray.from_arrays(ends, pa.array(keys[order].view(np.int64))),
                     ],
-                    ["_id", "size", "node", "point", "keys"],
+                    ["_id", "size", "node", "point"],
                 )
 
     kind = docs.schema["_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"_id {kind}, size long, node long, point array<int>, keys array<long>")
+    return docs.select("_id", "_text").mapInArrow(run, f"_id {kind}, size long, node long, point array<int>")
+
+
+def _shared_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Keys that several different sets have: ``key``, ``node`` and the number of ``others``.
+
+    Most keys belong to one set. They are shuffled as packed columns, each key cut to
+    32 bits besides its bucket; keys that then agree by accident only cost a comparison.
+    """
+    buckets = bucket_count(docs)
+
+    def distinct(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+        return keys[new], nodes[new]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys, nodes = distinct(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            return pack(keys, {"nodes": nodes}, buckets)
+
+        for batch in batches:
+            for block in blocks(batch, "_text"):
+                row, value = shingle_sets(block.column(0), n)
+                text, keys = _keys(row, value, np.bincount(row, minlength=block.num_rows), percent)
+                held.append((keys, _set_hashes(row, value, block.num_rows).view(np.int64)[text]))
+                size += len(keys)
+                if size > _HELD_KEYS:
+                    yield packed()
+                    held, size = [], 0
+        if size:
+            yield packed()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (keys, nodes) in gather(batches, [np.int64]):
+            yield shared(bucket, *distinct(keys, nodes))
+
+    def shared(bucket: int, keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.diff(np.append(starts, len(keys)))
+        several = np.repeat(counts > 1, counts)
+        others = np.repeat(counts - 1, counts)
+        key = np.int64(bucket) << np.int64(32) | keys.astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (key, nodes, others)], ["key", "node", "others"])
+
+    packed = docs.select("_text").mapInArrow(send, "bucket long, keys binary, nodes binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "key long, node long, others long")
 
 
 def _set_hashes(row: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
@@ -205,15 +252,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _search(members: DataFrame, percent: int) -> DataFrame:
+def _search(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs within a key that the points allow and that are in different components.
 
-    ``members`` has ``key``, ``node``, ``component`` and ``point``. The sets outside a
-    key's first component are the queries. A key with many sets is indexed in slices,
+    ``members`` has ``key``, ``node`` and ``component``; ``points`` has each node's point.
+    The sets outside a key's first component are the queries. A key with many sets is indexed in slices,
     each of which sees all queries.
     """
     totals = members.groupBy("key").agg(F.min("component").alias("_first"), F.max("component").alias("_last"), F.count(F.lit(1)).alias("_n")).filter("_first != _last")
-    rows = members.join(totals, "key").withColumn("_slices", F.ceil(F.col("_n") / TREE_ROWS).cast("int"))
+    rows = members.join(totals, "key").join(points, "node").withColumn("_slices", F.ceil(F.col("_n") / TREE_ROWS).cast("int"))
     own = F.pmod("node", "_slices").cast("int")
     outside = F.col("component") != F.col("_first")
     dealt = rows.withColumn("_slice", F.explode(F.when(outside, F.sequence(F.lit(0), F.col("_slices") - 1)).otherwise(F.array(own))))
@@ -272,22 +319,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     group's smallest is taken.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    described = reuse(_describe(texts, "_text", n, percent))
+    described = reuse(_describe(texts, n))
     nodes = described.filter("size > 0").groupBy("node").agg(F.min("_id").alias("_first"))
-    distinct = described.filter("size(keys) > 0").dropDuplicates(["node"])
-    members = distinct.select("node", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).filter("_low != _high")
-    members = reuse(members.join(shared, "key"))
-    pairs = members.filter("node != _low").select(F.col("_low").alias("a"), F.col("node").alias("b"))
-    more = members.filter("node != _high").select(F.col("node").alias("a"), F.col("_high").alias("b"))
+    members = reuse(_shared_keys(texts, n, percent))
+    weights = reuse(members.groupBy("node").agg(F.sum("others").alias("weight")))
+    centres = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    stars = members.join(centres.select("key", "centre.node").withColumnRenamed("node", "centre"), "key").filter("node != centre")
+    pairs = stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     # Texts of the sets that share a key, read once for all comparisons.
-    wanted = members.select("node").distinct()
-    readable = texts.join(nodes.join(wanted, "node").select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi")
+    wanted = weights.select("node")
+    first = reuse(nodes.join(wanted, "node").select(F.col("_first").alias("_id")).distinct())
+    readable = texts.join(F.broadcast(first) if first.count() <= BROADCAST_IDS else first, "_id", "left_semi")
     sets = reuse(_whole_sets(readable, "_text", n).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-    links = reuse(_verified(pairs.unionByName(more).distinct(), sets, percent))
+    links = reuse(_verified(pairs, sets, percent))
     joined = components(links)
     labelled = members.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = reuse(_search(labelled.join(distinct.select("node", "point"), "node"), percent))
+    points = described.join(wanted, "node", "left_semi").select("node", "point").dropDuplicates(["node"])
+    open_ = reuse(_search(labelled, points, percent))
     if not open_.isEmpty():
         found = reuse(_verified(open_, sets, percent))
         if not found.isEmpty():
