@@ -60,9 +60,14 @@ def most_different(size: np.ndarray, percent: int) -> np.ndarray:
     return (100 - percent) * 2 * size // (100 + percent)
 
 
-def _keys(row: np.ndarray, value: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) pairs such that any two similar but different sets share a key."""
+def _keys(row: np.ndarray, value: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, key) pairs such that any two similar but different sets share a key.
+
+    Also returns how many keys each text shares at least with every similar one: its
+    filled groups less those that may differ.
+    """
     own = np.searchsorted(_SIZES, sizes, side="right") - 1
+    least = np.full(len(sizes), np.iinfo(np.int32).max)
     texts, keys = [], []
     for up in (0, 1):
         level = own + up
@@ -86,11 +91,12 @@ def _keys(row: np.ndarray, value: np.ndarray, sizes: np.ndarray, percent: int) -
             keys.append(join_hashes(content, group[at].astype(np.uint64), level[r[at]].astype(np.uint64)))
         # With as few filled groups as sets may differ in, the equal groups may all be empty.
         filled = np.bincount(r[at], minlength=len(sizes))
+        least = np.where(used, np.minimum(least, np.maximum(filled - different, 1)), least)
         for text in np.flatnonzero(used & (filled <= different)):
             empty = np.setdiff1d(np.arange(groups[text]), group[at][r[at] == text]).astype(np.uint64)
             texts.append(np.full(len(empty), text))
             keys.append(join_hashes(np.zeros(len(empty), np.uint64), empty, np.full(len(empty), level[text], np.uint64)))
-    return np.concatenate([np.zeros(0, np.int64), *texts]), np.concatenate([np.zeros(0, np.uint64), *keys])
+    return np.concatenate([np.zeros(0, np.int64), *texts]), np.concatenate([np.zeros(0, np.uint64), *keys]), least
 
 
 class RTree:
@@ -137,28 +143,30 @@ class RTree:
         return q[keep], self.order[box[keep]]
 
 
-def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """Set size, set hash and point of every text."""
+def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Set size, set hash, point and least number of shared keys of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "_text"):
                 count = block.num_rows
                 row, value = shingle_sets(block.column("_text"), n)
+                sizes = np.bincount(row, minlength=count)
                 dimension = (value % np.uint64(DIMENSIONS)).astype(np.int64)
                 points = np.bincount(row * DIMENSIONS + dimension, minlength=count * DIMENSIONS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         block.column("_id"),
-                        pa.array(np.bincount(row, minlength=count), pa.int64()),
+                        pa.array(sizes, pa.int64()),
                         pa.array(_set_hashes(row, value, count).view(np.int64)),
                         pa.ListArray.from_arrays(np.arange(0, count * DIMENSIONS + 1, DIMENSIONS, dtype=np.int32), pa.array(points)),
+                        pa.array(_keys(row, value, sizes, percent)[2], pa.int64()),
                     ],
-                    ["_id", "size", "node", "point"],
+                    ["_id", "size", "node", "point", "least"],
                 )
 
     kind = docs.schema["_id"].dataType.simpleString()
-    return docs.select("_id", "_text").mapInArrow(run, f"_id {kind}, size long, node long, point array<int>")
+    return docs.select("_id", "_text").mapInArrow(run, f"_id {kind}, size long, node long, point array<int>, least long")
 
 
 def _shared_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -185,7 +193,7 @@ def _shared_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             for block in blocks(batch, "_text"):
                 row, value = shingle_sets(block.column(0), n)
-                text, keys = _keys(row, value, np.bincount(row, minlength=block.num_rows), percent)
+                text, keys, _ = _keys(row, value, np.bincount(row, minlength=block.num_rows), percent)
                 held.append((keys, _set_hashes(row, value, block.num_rows).view(np.int64)[text]))
                 size += len(keys)
                 if size > _HELD_KEYS:
@@ -217,21 +225,43 @@ def _set_hashes(row: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     return mix(sums[cuts[1:]] - sums[cuts[:-1]])
 
 
+def _sets_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """The sets that some pair needs, from one text of each."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    first = reuse(nodes.join(wanted, "node").select(F.col("_first").alias("_id")).distinct())
+    readable = texts.join(F.broadcast(first) if first.count() <= BROADCAST_IDS else first, "_id", "left_semi")
+    return reuse(_whole_sets(readable, "_text", n))
+
+
 def _whole_sets(docs: DataFrame, text_col: str, n: int) -> DataFrame:
-    """The sorted n-gram hashes of every text, packed."""
+    """The sorted n-gram hashes of every text, packed in 32 bits each.
+
+    Two different n-grams of a pair agree by accident about once in 4 billion
+    comparisons, far less than one n-gram even for texts of 10,000 words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, text_col):
                 row, value = shingle_sets(block.column(text_col), n)
                 nodes = _set_hashes(row, value, block.num_rows).view(np.int64)
-                ends = np.searchsorted(row, np.arange(block.num_rows + 1)).astype(np.int32) * 8
+                ends = np.searchsorted(row, np.arange(block.num_rows + 1)).astype(np.int32) * 4
+                value = (value >> np.uint64(32)).astype(np.uint32)  # still in order
                 packed = pa.BinaryArray.from_buffers(pa.binary(), block.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(value)])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), packed], ["node", "grams"])
 
     return docs.select(text_col).mapInArrow(run, "node long, grams binary")
 
 
+def _allowed(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose summed coordinate minima allow the similarity."""
+    side = lambda name: points.select(F.col("node").alias(name), F.struct("size", "point").alias(f"_{name}"))
+    minima = F.zip_with("_a.point", "_b.point", lambda x, y: F.least(x, y))
+    most = F.aggregate(minima, F.lit(0), lambda total, x: total + x)
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.filter(most * (100 + percent) >= percent * (F.col("_a.size") + F.col("_b.size"))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
@@ -239,7 +269,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                left, right = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                left, right = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
                 small, large = sorted((left, right), key=len)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[at] == small).sum())
@@ -260,11 +290,11 @@ def _search(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     each of which sees all queries.
     """
     totals = members.groupBy("key").agg(F.min("component").alias("_first"), F.max("component").alias("_last"), F.count(F.lit(1)).alias("_n")).filter("_first != _last")
-    rows = members.join(totals, "key").join(points, "node").withColumn("_slices", F.ceil(F.col("_n") / TREE_ROWS).cast("int"))
+    rows = members.join(totals, "key").join(points.drop("size"), "node").withColumn("_slices", F.ceil(F.col("_n") / TREE_ROWS).cast("int"))
     own = F.pmod("node", "_slices").cast("int")
     outside = F.col("component") != F.col("_first")
     dealt = rows.withColumn("_slice", F.explode(F.when(outside, F.sequence(F.lit(0), F.col("_slices") - 1)).otherwise(F.array(own))))
-    dealt = dealt.select("key", "_slice", "node", "component", "point", outside.alias("asks"), (F.col("_slice") == own).alias("indexed"))
+    dealt = dealt.select("key", "_slice", "node", "component", "point", "least", outside.alias("asks"), (F.col("_slice") == own).alias("indexed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -277,7 +307,9 @@ def _search(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         if rest is not None:
             yield from _pairs_in(rest, np.array([0, rest.num_rows]), percent)
 
-    return dealt.repartition("key", "_slice").sortWithinPartitions("key", "_slice").mapInArrow(run, "a long, b long").distinct()
+    found = dealt.repartition("key", "_slice").sortWithinPartitions("key", "_slice").mapInArrow(run, "a long, b long, least long")
+    # Each shared key gives a pair once; similar sets share at least so many.
+    return found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("keys"), F.max("least").alias("least")).filter("keys >= least").select("a", "b")
 
 
 def _group_starts(table: pa.Table) -> np.ndarray:
@@ -288,7 +320,7 @@ def _group_starts(table: pa.Table) -> np.ndarray:
 def _pairs_in(table: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
-    node, component = table["node"].to_numpy(), table["component"].to_numpy()
+    node, component, least = (table[c].to_numpy() for c in ("node", "component", "least"))
     asks, indexed = (table[c].to_numpy().astype(bool) for c in ("asks", "indexed"))
     points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
@@ -300,10 +332,12 @@ def _pairs_in(table: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.Re
             part = queries[at : at + 64]
             q, p = tree.search(points[part], percent)
             a, b = part[q], base[p]
-            keep = component[a] != component[b]
-            a, b = node[a[keep]], node[b[keep]]
+            # Of two sets that both ask, the smaller finds the pair.
+            keep = (component[a] != component[b]) & (~asks[b] | (node[a] < node[b]))
+            a, b = a[keep], b[keep]
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                columns = np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), np.maximum(least[a], least[b])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "least"])
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -319,25 +353,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     group's smallest is taken.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    described = reuse(_describe(texts, n))
+    described = reuse(_describe(texts, n, percent))
     nodes = described.filter("size > 0").groupBy("node").agg(F.min("_id").alias("_first"))
     members = reuse(_shared_keys(texts, n, percent))
     weights = reuse(members.groupBy("node").agg(F.sum("others").alias("weight")))
     centres = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
     stars = members.join(centres.select("key", "centre.node").withColumnRenamed("node", "centre"), "key").filter("node != centre")
-    pairs = stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    # Texts of the sets that share a key, read once for all comparisons.
-    wanted = weights.select("node")
-    first = reuse(nodes.join(wanted, "node").select(F.col("_first").alias("_id")).distinct())
-    readable = texts.join(F.broadcast(first) if first.count() <= BROADCAST_IDS else first, "_id", "left_semi")
-    sets = reuse(_whole_sets(readable, "_text", n).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-    links = reuse(_verified(pairs, sets, percent))
+    stars = stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    points = reuse(described.join(weights, "node", "left_semi").select("node", "size", "point", "least").dropDuplicates(["node"]))
+    pairs = reuse(_allowed(stars, points, percent))
+    links = reuse(_verified(pairs, _sets_of(pairs, nodes, texts, n), percent))
     joined = components(links)
     labelled = members.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    points = described.join(wanted, "node", "left_semi").select("node", "point").dropDuplicates(["node"])
     open_ = reuse(_search(labelled, points, percent))
     if not open_.isEmpty():
-        found = reuse(_verified(open_, sets, percent))
+        found = reuse(_verified(open_, _sets_of(open_, nodes, texts, n), percent))
         if not found.isEmpty():
             joined = components(links.unionByName(found))
     groups = nodes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
