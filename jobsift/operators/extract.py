@@ -43,13 +43,16 @@ MARKER = 'data-tn-element="jobTitle"'
 PREFIX_CHARS = 50
 MAX_LINK_CHARS = 250
 
+# What a tag holds up to its end; a quoted value may hold '>'.
+_ATTRIBUTES = r"[^'\">]*+(?:(?:\"[^\"]*+\"|'[^']*+')[^'\">]*+)*+"
+_MARKED = r"(?=(?:[^'\">]|\"[^\"]*+\"|'[^']*+')*?\sdata-tn-element\s*=\s*\"jobTitle\")"
 # A card: the marked anchor's opening tag up to the end of the next location span.
 _CARD = (
-    r"(?s)<a\b[^>]*?\sdata-tn-element\s*=\s*\"jobTitle\"[^>]*>"
+    rf"(?s)<a\b{_MARKED}{_ATTRIBUTES}>"
     r".*?<span\b[^>]*?\s(?:itemprop\s*=\s*\"addressLocality\"|class\s*=\s*\"location\")[^>]*>.*?</span\s*>"
 )
-_ANCHOR_OPEN = r"(?s)^<a\b([^>]*)>"
-_ANCHOR_TEXT = r"(?s)^<a\b[^>]*>(.*?)</a\s*>"
+_ANCHOR_OPEN = rf"(?s)^<a\b({_ATTRIBUTES})>"
+_ANCHOR_TEXT = rf"(?s)^<a\b{_ATTRIBUTES}>(.*?)</a\s*>"
 _TITLE_ATTR = r"(?s)(?:^|\s)title\s*=\s*\"([^\"]*)\""
 _HREF_ATTR = r"(?s)(?:^|\s)href\s*=\s*\"([^\"]*)\""
 _HAS_TITLE_ATTR = r"(?s)(?:^|\s)title\s*=\s*\""
@@ -60,7 +63,7 @@ _HAS_COMPANY = r"(?s)<span\b[^>]*?\sclass\s*=\s*\"company\""
 _LOCATION = (
     r"(?s)<span\b[^>]*?\s(?:itemprop\s*=\s*\"addressLocality\"|class\s*=\s*\"location\")[^>]*>(.*?)</span\s*>"
 )
-_ANCHOR_TAGS = r"(?s)<a\b[^>]*>"
+_ANCHOR_TAGS = rf"(?s)<a\b{_ATTRIBUTES}>"
 _SCHEME_HOST = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 
 REJECT_REASONS = ("empty_title", "no_company", "no_link", "no_posting_page")
@@ -70,28 +73,14 @@ def _x(c: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract(c, pattern, group)
 
 
-def spread_scan(pages: DataFrame) -> DataFrame:
-    """Spread a page scan over all cores when it has fewer splits than that.
-
-    HTML parsing is CPU-bound. A large crawl is read in many splits and is
-    returned unchanged; a scan with fewer splits than the cluster's parallelism
-    (a small table in one row group) is redistributed round-robin. The split
-    count is planning metadata, so no job runs to decide.
-    """
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
-        return pages.repartition(parallelism)
-    return pages
-
-
 def listing_pages(pages: DataFrame) -> DataFrame:
     """Search-result pages fetched successfully."""
-    return spread_scan(pages.where((F.col("kind") == "listing") & (F.col("http_status") == 200)))
+    return pages.where((F.col("kind") == "listing") & (F.col("http_status") == 200))
 
 
 def posting_pages(pages: DataFrame) -> DataFrame:
     """Posting pages fetched successfully."""
-    return spread_scan(pages.where((F.col("kind") == "posting") & (F.col("http_status") == 200)))
+    return pages.where((F.col("kind") == "posting") & (F.col("http_status") == 200))
 
 
 def scheme_host(url: Column) -> Column:

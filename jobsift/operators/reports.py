@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.titles import REGIONS
+
 _HEADER = (
     "<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Postings: %s</title></head><body>"
     "<table><thead><tr><th>rank</th><th>title</th><th>company</th><th>date</th><th>city</th>"
@@ -36,7 +38,10 @@ def _cell(c: Column) -> Column:
 
 
 def report_lines(ranked: DataFrame, base_url: str, updated_at: Column) -> DataFrame:
-    """``(region, line_no, line)``: the lines of each region's page, in order."""
+    """``(region, line_no, line)``: the lines of each region's page, in order.
+
+    Every region has a page, so that one without postings today replaces its old one.
+    """
     link = F.concat(
         F.lit('<a href="'),
         escape_html(F.concat(F.lit(base_url), F.coalesce(F.col("link"), F.lit("")))),
@@ -60,7 +65,9 @@ def report_lines(ranked: DataFrame, base_url: str, updated_at: Column) -> DataFr
             F.lit("</tr>"),
         ).alias("line"),
     )
-    sizes = ranked.groupBy("region").agg(F.max("rank").cast("long").alias("_n"))
+    regions = ranked.sparkSession.createDataFrame([(r,) for r in REGIONS], "region string")
+    listed = ranked.groupBy("region").agg(F.max("rank").cast("long").alias("_n"))
+    sizes = regions.join(listed, "region", "left").select("region", F.coalesce("_n", F.lit(0)).alias("_n"))
     stamp = F.date_format(updated_at, "yyyy-MM-dd HH:mm")
     header = sizes.select("region", F.lit(0).cast("long").alias("line_no"), F.format_string(_HEADER, escape_html(F.col("region"))).alias("line"))
     footer = sizes.select("region", (F.col("_n") + 1).alias("line_no"), F.format_string(_FOOTER, stamp).alias("line"))

@@ -19,8 +19,6 @@ series tables hold (series x observed dates) rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +45,14 @@ def daily_counts_long(pop: DataFrame, by: str, series) -> DataFrame:
     return wide.unpivot("date", list(series), "series", "n").select("series", "date", "n")
 
 
-def window_rows(span: int = SPAN, tolerance: float = 1e-17) -> int:
-    """Rows of history whose weights matter to double precision."""
-    decay = 1.0 - 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tolerance) / math.log(decay)))
-
-
 def ewma(df: DataFrame, value: str = "n", by: str = "series", order: str = "date", span: int = SPAN) -> DataFrame:
-    """Add ``ewma``: exponentially weighted mean of ``value`` per ``by`` in ``order``."""
+    """Add ``ewma``: exponentially weighted mean of ``value`` per ``by`` in ``order``.
+
+    Every row counts from the first on. A series has one row per day, so its history
+    is bounded by the calendar.
+    """
     decay = 1.0 - 2.0 / (span + 1.0)
-    frame = Window.partitionBy(by).orderBy(order).rowsBetween(-window_rows(span), 0)
+    frame = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     history = F.collect_list(F.col(value).cast("double")).over(frame)
     start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
     folded = F.aggregate(
@@ -69,11 +65,3 @@ def ewma(df: DataFrame, value: str = "n", by: str = "series", order: str = "date
         lambda acc: acc["num"] / acc["den"],
     )
     return df.withColumn("ewma", folded)
-
-
-def region_trends(postings: DataFrame, span: int = SPAN) -> DataFrame:
-    return ewma(daily_counts_long(population(postings), "region", REGIONS), span=span)
-
-
-def title_class_trends(postings: DataFrame, span: int = SPAN) -> DataFrame:
-    return ewma(daily_counts_long(population(postings), "title_class", TITLE_CLASSES), span=span)

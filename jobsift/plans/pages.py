@@ -153,11 +153,26 @@ def write_ingest(records: DataFrame, rejects: DataFrame, pages: DataFrame, log_p
     append_new(rejects.join(hours, "page_id"), rejects_path, ["page_id", "pos"], partition_by=["fetch_hour"])
 
 
-def write_replayed_window(records: DataFrame, pages: DataFrame, log_path: str) -> None:
-    """Replace the replayed window's fetch hours in the ingest sink."""
-    from jobsift.sources.sinks import replace_partitions
-
-    replace_partitions(records.join(_fetch_hour(pages), "page_id"), log_path, ["fetch_hour"], fmt="json")
+def write_replayed_window(records: DataFrame, pages: DataFrame, log_path: str, start: str, end: str) -> None:
+    """Replace what the ingest sink holds of the listing pages fetched in ``[start, end)`` (UTC).
+
+    Each fetch hour that the window touches is written anew: records of pages outside
+    the window stay, and hours without records become empty. A rerun changes nothing.
+    """
+    from jobsift.session import reuse
+    from jobsift.sources.sinks import read_if_exists
+
+    window = pages.where((F.col("fetched_at") >= F.lit(start).cast("timestamp")) & (F.col("fetched_at") < F.lit(end).cast("timestamp")))
+    inside = _fetch_hour(window)
+    rows = records.join(inside, "page_id")
+    logged = read_if_exists(records.sparkSession, log_path, "json", schema=rows.schema)
+    if logged is not None:
+        touched = inside.select("fetch_hour").distinct()
+        kept = logged.join(touched, "fetch_hour", "left_semi").join(inside.select("page_id"), "page_id", "left_anti")
+        rows = rows.unionByName(kept)
+    rows = reuse(rows)  # read whole before its source is replaced
+    for (hour,) in inside.select("fetch_hour").distinct().collect():  # bounded by the window's hours
+        rows.where(F.col("fetch_hour") == hour).drop("fetch_hour").write.mode("overwrite").json(f"{log_path}/fetch_hour={hour}")
 
 
 def write_archive(spark: SparkSession, data_dir: str, path: str) -> None:

@@ -27,15 +27,20 @@ from jobsift.operators import reports as RP
 from jobsift.operators import scoring as S
 from jobsift.operators import trends as T
 from jobsift.plans.common import BOARD_URL, date_param
+from jobsift.session import reuse
 from jobsift.sources import sinks, tables
 
 
-def publish_region_reports(spark: SparkSession, data_dir: str, as_of=None, base_url: str = BOARD_URL) -> DataFrame:
-    """The lines of each region's HTML page (region, line_no, line), in order."""
+def publish_region_reports(
+    spark: SparkSession, data_dir: str, as_of=None, base_url: str = BOARD_URL, output_dir: str | None = None
+) -> DataFrame:
+    """Write one HTML page per region and return their lines (region, line_no, line)."""
     from jobsift.plans.ranking import rank_recent_postings
 
     ranked = rank_recent_postings(spark, data_dir, as_of)
-    return RP.report_lines(ranked, base_url, F.current_timestamp())
+    lines = reuse(RP.report_lines(ranked, base_url, F.current_timestamp()))
+    RP.write_reports(lines, os.path.join(output_dir or default_output_dir(spark), "reports"))
+    return lines
 
 
 def default_output_dir(spark: SparkSession) -> str:

@@ -22,20 +22,18 @@ from jobsift.functions.dates import strict_date
 
 FIELDS = ("title", "company", "location", "link", "date", "text")
 
-_WS = r"[ \t\n\r]*+"
-_STR = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_VAL = rf"(?:{_STR}|null|true|false|-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
-_MEMBER = rf"{_STR}{_WS}:{_WS}{_VAL}"
-# One flat JSON object and nothing else.
-FLAT_OBJECT = rf"(?s)^{_WS}\{{{_WS}(?:{_MEMBER}{_WS}(?:,{_WS}{_MEMBER}{_WS})*+)?\}}{_WS}$"
-
 _PATH_HOUR = r"^json/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
 
 
 def is_good_record(body: Column) -> Column:
-    """True when the whole body is one JSON object."""
-    parsed = F.try_parse_json(body)
-    return F.coalesce(body.rlike(FLAT_OBJECT) & parsed.isNotNull(), F.lit(False))
+    """True when the whole body is one JSON object, whatever values it holds.
+
+    The parser passes over text after a complete value. Inside an array and inside an
+    object, any such text breaks the one or the other.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.coalesce(body.rlike(r"^[ \t\n\r]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
 
 
 def delivered_hour(path: Column) -> Column:

@@ -43,7 +43,9 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # data that cannot be read is not the same as no data
         return None
 
 
