@@ -187,8 +187,8 @@ def posting_history(sightings: DataFrame, slices: int = 32) -> DataFrame:
         F.max("date").alias("last_date"),
         F.countDistinct("date").alias("days_seen"),
         F.count(F.lit(1)).alias("sightings"),
-        F.countDistinct("link").alias("links"),
-        F.countDistinct("text").alias("texts"),
+        F.countDistinct(F.md5("link")).alias("links"),
+        F.countDistinct(F.md5("text")).alias("texts"),
     )
     return stats.join(numbers, stats["_last_id"] == numbers["record_id"]).select(
         F.col("job_number").alias("job_id"), "first_date", "last_date", "days_seen", "sightings", "links", "texts"
@@ -202,64 +202,67 @@ def value_changes(keyed: DataFrame, value: str) -> DataFrame:
     one per record, with the posting key. Output adds ``_prev``, the previous
     value.
 
-    The comparison runs per (posting, date): inside a day a window gives the
-    previous value; the first sighting of a day compares with the last value of
-    the posting's previous day, taken from a per-day table (one row per posting
-    and day). A posting seen on every day of the crawl never lands in one task.
+    The comparison runs per posting, date and hour of delivery: inside an hour a
+    window gives the previous value; the first sighting of an hour compares with
+    the last value of the posting's previous hour, taken from a table of one row
+    per posting and hour. A posting seen all the time never lands in one task.
     """
-    day_key = [*POSTING_KEY, "date"]
-    within = Window.partitionBy(*day_key).orderBy("delivered_at", "record_id")
-    rows = keyed.withColumn("_prev_same_day", F.lag(value).over(within)).withColumn(
+    keyed = keyed.withColumn("_hour", F.floor(F.unix_seconds("delivered_at") / 3600))
+    hour_key = [*POSTING_KEY, "date", "_hour"]
+    within = Window.partitionBy(*hour_key).orderBy("delivered_at", "record_id")
+    rows = keyed.withColumn("_prev_same_hour", F.lag(value).over(within)).withColumn(
         "_pos", F.row_number().over(within)
     )
-    last_of_day = keyed.groupBy(*day_key).agg(
+    last_of_hour = keyed.groupBy(*hour_key).agg(
         F.max_by(F.struct(F.col(value).alias("v")), F.struct("delivered_at", "record_id")).alias("_last")
     )
-    by_day = Window.partitionBy(*POSTING_KEY).orderBy("date")
-    prev_day = last_of_day.select(
-        *day_key,
-        F.lag(F.col("_last.v")).over(by_day).alias("_prev_day_value"),
-        F.lag(F.lit(1)).over(by_day).isNotNull().alias("_has_prev_day"),
+    by_hour = Window.partitionBy(*POSTING_KEY).orderBy("date", "_hour")
+    prev_hour = last_of_hour.select(
+        *hour_key,
+        F.lag(F.col("_last.v")).over(by_hour).alias("_prev_hour_value"),
+        F.lag(F.lit(1)).over(by_hour).isNotNull().alias("_has_prev_hour"),
     )
-    prev_day = prev_day.select(*[F.col(k).alias("_d_" + k) for k in day_key], "_prev_day_value", "_has_prev_day")
+    prev_hour = prev_hour.select(*[F.col(k).alias("_h_" + k) for k in hour_key], "_prev_hour_value", "_has_prev_hour")
     cond = None
-    for k in day_key:
-        c = rows[k].eqNullSafe(prev_day["_d_" + k])
+    for k in hour_key:
+        c = rows[k].eqNullSafe(prev_hour["_h_" + k])
         cond = c if cond is None else cond & c
-    joined = rows.join(prev_day, cond)
-    has_prev = (F.col("_pos") > 1) | F.col("_has_prev_day")
-    prev = F.when(F.col("_pos") > 1, F.col("_prev_same_day")).otherwise(F.col("_prev_day_value"))
+    joined = rows.join(prev_hour, cond)
+    has_prev = (F.col("_pos") > 1) | F.col("_has_prev_hour")
+    prev = F.when(F.col("_pos") > 1, F.col("_prev_same_hour")).otherwise(F.col("_prev_hour_value"))
     return (
         joined.withColumn("_prev", prev)
         .where(has_prev & ~F.col("_prev").eqNullSafe(F.col(value)))
-        .drop("_prev_same_day", "_pos", "_prev_day_value", "_has_prev_day", *["_d_" + k for k in day_key])
+        .drop("_hour", "_prev_same_hour", "_pos", "_prev_hour_value", "_has_prev_hour", *["_h_" + k for k in hour_key])
     )
 
 
-def _changes_with_ids(sightings: DataFrame, value: str, slices: int) -> DataFrame:
+def _changes_with_ids(sightings: DataFrame, value: Column, slices: int) -> DataFrame:
     keyed = with_posting_key(valid_sightings(sightings)).select(
-        *POSTING_KEY, "record_id", "date", "delivered_at", value
+        *POSTING_KEY, "record_id", "date", "delivered_at", value.alias("_value")
     )
-    changes = value_changes(keyed, value)
+    changes = value_changes(keyed, "_value")
     ids = posting_ids(sightings, slices).select(*_prefixed_key(), "job_id")
     return changes.join(ids, key_match(changes, ids)).drop(*["_k_" + k for k in POSTING_KEY])
 
 
 def link_changes(sightings: DataFrame, slices: int = 32) -> DataFrame:
     """Each sighting whose link differs from the posting's previous sighting."""
-    changes = _changes_with_ids(sightings, "link", slices)
-    return changes.select("job_id", "record_id", "date", F.col("_prev").alias("old_link"), F.col("link").alias("new_link"))
+    changes = _changes_with_ids(sightings, F.col("link"), slices)
+    return changes.select("job_id", "record_id", "date", F.col("_prev").alias("old_link"), F.col("_value").alias("new_link"))
 
 
 def text_changes(sightings: DataFrame, slices: int = 32) -> DataFrame:
     """Each sighting whose text differs from the posting's previous sighting, with lengths."""
-    changes = _changes_with_ids(sightings, "text", slices)
+    # A digest and a length stand for the text, which is too wide to shuffle and sort.
+    digest = F.when(F.col("text").isNotNull(), F.struct(F.md5("text").alias("digest"), F.char_length("text").alias("length")))
+    changes = _changes_with_ids(sightings, digest, slices)
     return changes.select(
         "job_id",
         "record_id",
         "date",
-        F.char_length("_prev").cast("int").alias("old_length"),
-        F.char_length("text").cast("int").alias("new_length"),
+        F.col("_prev.length").cast("int").alias("old_length"),
+        F.col("_value.length").cast("int").alias("new_length"),
     )
 
 

@@ -31,30 +31,31 @@ class RankingInputs:
     """The intermediate tables of one ranking run."""
 
     postings: DataFrame
+    counts: DataFrame  # term counts of every posting
     idf: DataFrame
     matches: DataFrame
     as_of: Column
 
     def features_of(self, subset: DataFrame) -> DataFrame:
         """TF-IDF rows of the postings in ``subset`` (by job_id), IDF over all postings."""
-        chosen = self.postings.join(subset.select("job_id").distinct(), "job_id", "left_semi")
-        return FT.apply_idf(FT.term_counts(chosen), self.idf)
+        chosen = self.counts.join(subset.select("job_id").distinct(), "job_id", "left_semi")
+        return FT.apply_idf(chosen, self.idf)
 
     def all_features(self) -> DataFrame:
-        return FT.apply_idf(FT.term_counts(self.postings), self.idf)
+        return FT.apply_idf(self.counts, self.idf)
 
 
 def ranking_inputs(sightings: DataFrame, exemplars: DataFrame, as_of=None) -> RankingInputs:
     """Postings, the IDF fitted on all of them, exemplar matches and ``as_of``.
 
-    The full pass over every posting's text only counts document frequencies
-    (a table of one row per bucket); TF-IDF rows are built later for the
-    postings a job actually scores.
+    Every text is split into terms once; the IDF and all scores read those counts.
+    TF-IDF rows are built later for the postings a job actually scores.
     """
     postings = reuse(P.dedup_postings(sightings))
-    idf = FT.fit_idf(FT.term_counts(postings), FT.posting_count(postings))
+    counts = reuse(FT.term_counts(postings))
+    idf = FT.fit_idf(counts, FT.posting_count(postings))
     matches = S.exemplar_matches(postings, exemplars)
-    return RankingInputs(postings, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
+    return RankingInputs(postings, counts, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
 
 
 def ranked_lists(inputs: RankingInputs, horizon_days: int = R.HORIZON_DAYS) -> DataFrame:
