@@ -153,6 +153,20 @@ def write_ingest(records: DataFrame, rejects: DataFrame, pages: DataFrame, log_p
     append_new(rejects.join(hours, "page_id"), rejects_path, ["page_id", "pos"], partition_by=["fetch_hour"])
 
 
+def ingest_to_log(spark: SparkSession, data_dir: str, log_path: str, rejects_path: str) -> None:
+    """Ingest all stored pages into the sighting log and the table of rejected cards."""
+    pages = tables.raw_pages(spark, data_dir)
+    write_ingest(*X.ingest(pages), pages, log_path, rejects_path)
+
+
+def write_recovered(spark: SparkSession, data_dir: str, log_path: str) -> None:
+    """Append the records that never reached the log to it, each once however often this runs."""
+    from jobsift.sources.sinks import append_new
+
+    found = recover_missing_sightings(spark, data_dir).join(_fetch_hour(tables.raw_pages(spark, data_dir)), "page_id")
+    append_new(found, log_path, ["page_id", "pos"], fmt="json", partition_by=["fetch_hour"])
+
+
 def write_replayed_window(records: DataFrame, pages: DataFrame, log_path: str, start: str, end: str) -> None:
     """Replace what the ingest sink holds of the listing pages fetched in ``[start, end)`` (UTC).
 
