@@ -360,7 +360,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     centres = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
     stars = members.join(centres.select("key", "centre.node").withColumnRenamed("node", "centre"), "key").filter("node != centre")
     stars = stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    points = reuse(described.join(weights, "node", "left_semi").select("node", "size", "point", "least").dropDuplicates(["node"]))
+    # Copies are made one before the join, so that they do not all meet in one task.
+    distinct = described.filter("size > 0").select("node", "size", "point", "least").dropDuplicates(["node"])
+    points = reuse(distinct.join(weights, "node", "left_semi"))
     pairs = reuse(_allowed(stars, points, percent))
     links = reuse(_verified(pairs, _sets_of(pairs, nodes, texts, n), percent))
     joined = components(links)
