@@ -153,7 +153,7 @@ def write_ingest(records: DataFrame, rejects: DataFrame, pages: DataFrame, log_p
     append_new(rejects.join(hours, "page_id"), rejects_path, ["page_id", "pos"], partition_by=["fetch_hour"])
 
 
-def ingest_to_log(spark: SparkSession, data_dir: str, log_path: str, rejects_path: str) -> None:
+def write_ingested_pages(spark: SparkSession, data_dir: str, log_path: str, rejects_path: str) -> None:
     """Ingest all stored pages into the sighting log and the table of rejected cards."""
     pages = tables.raw_pages(spark, data_dir)
     write_ingest(*X.ingest(pages), pages, log_path, rejects_path)

@@ -8,7 +8,7 @@ def test_ingest_and_recovery_append_each_record_once(spark, sf0001, tmp_path):
     expected = pages.ingest_pages(spark, sf0001)
     keys = lambda df: sorted(map(tuple, df.select("page_id", "pos").collect()))
     for _ in range(2):
-        pages.ingest_to_log(spark, sf0001, path, rejects)
+        pages.write_ingested_pages(spark, sf0001, path, rejects)
         assert keys(spark.read.json(path)) == keys(expected)
         assert keys(spark.read.parquet(rejects)) == keys(pages.card_rejects(spark, sf0001))
     missing = keys(pages.recover_missing_sightings(spark, sf0001))
