@@ -1,8 +1,10 @@
 """Passages of benchmark items in training documents.
 
-Rare word n-grams of the test items are seeds: where a document has one, the passage
-around it is aligned with the item by the Smith-Waterman method, so edited and
-paraphrased copies are found too. How rare a seed is is counted over all documents.
+Three words of a test item in order, next to each other or with one word between them,
+are a seed. Where a document has one, the passage around it is aligned with the item by
+the Smith-Waterman method, so edited and paraphrased copies are found too. Every seed is
+looked up: a copy with words replaced always keeps one if it reaches half the score of a
+verbatim copy.
 
 Items are handled in blocks of bounded size. Each block's seeds are broadcast, and the
 documents are read once for a block.
@@ -18,15 +20,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.words import blocks, ngrams, split_words
+from jobsift.llm.words import Words, blocks, join_hashes, split_words
 
-SEED_WORDS = 3
-SPAN = 6  # of any so many neighbouring seeds of an item, the rarest is used
-ITEM_BLOCK = 20_000  # items whose seeds are broadcast together: about 30 MB
+SEEDS = ((0, 1, 2), (0, 1, 3), (0, 2, 3))  # places of a seed's words; an item's seed of one kind meets a document's of any
+ITEM_BLOCK = 20_000  # items whose seeds are broadcast together: about 60 MB
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5  # of the score of a whole copy
 LEAST_WORDS = 8  # shorter alignments prove nothing
 _PAIRS = 256  # alignments computed at once
+_HITS = 1_000_000  # equal seeds handled at once
+
+
+def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all seeds and the index of each one's first word."""
+    left = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(words.hashes))
+    places = [np.flatnonzero(left > kind[-1]) for kind in SEEDS]
+    hashes = [join_hashes(*(words.hashes[at + i] for i in kind)) for kind, at in zip(SEEDS, places, strict=True)]
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 class Items:
@@ -35,38 +45,28 @@ class Items:
     def __init__(self, ids: list, texts: pa.Array):
         words = split_words(texts)
         self.ids, self.hashes, self.offsets = ids, words.hashes, words.offsets
-        seeds, at = ngrams(words, SEED_WORDS)
-        self._sort(seeds, words.rows[at], at - words.offsets[words.rows[at]])
-
-    def _sort(self, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
-        order = np.lexsort((place, item, seeds))
-        self.seeds, self.item, self.place = seeds[order], item[order], place[order]
-
-    def keep_rare(self, distinct: np.ndarray, times: np.ndarray) -> None:
-        """Keep each seed that is the rarest among some ``SPAN`` neighbours of its item."""
-        count = np.zeros(len(self.seeds), dtype=np.int64)
-        if len(distinct):
-            at = np.minimum(np.searchsorted(distinct, self.seeds), len(distinct) - 1)
-            count = np.where(distinct[at] == self.seeds, times[at], 0)
-        order = np.lexsort((self.place, self.item))
-        keep = np.zeros(len(order), dtype=bool)
-        item, count = self.item[order], count[order]
-        bounds = np.searchsorted(item, np.arange(len(self.ids) + 1))
-        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-            for first in range(start, max(start + 1, end - SPAN + 1)):
-                if first < end:  # of equally rare seeds the last, which later spans have too
-                    last = min(first + SPAN, end)
-                    keep[last - 1 - int(np.argmin(count[first:last][::-1]))] = True
-        order = order[keep]
-        self._sort(self.seeds[order], self.item[order], self.place[order])
-
-    def hits(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(index into ``seeds``, index of an item's seed) for all equal seeds."""
-        first, last = np.searchsorted(self.seeds, seeds, side="left"), np.searchsorted(self.seeds, seeds, side="right")
-        found = np.flatnonzero(last > first)
-        counts = (last - first)[found]
-        ends = np.cumsum(counts)
-        return np.repeat(found, counts), np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[found] - ends + counts, counts)
+        seeds, at = _seeds(words)
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, at = seeds[order], at[order]
+        self.item = words.rows[at].astype(np.int32)
+        self.place = (at - words.offsets[self.item]).astype(np.int32)
+        # Most seeds of documents are in no item: a table of some of their bits tells so at once.
+        self.bits = np.uint64((1 << max(10, (8 * len(seeds)).bit_length())) - 1)
+        self.marked = np.zeros(int(self.bits) + 1, dtype=bool)
+        self.marked[self.seeds & self.bits] = True
+
+    def hits(self, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(index into ``seeds``, index of an item's seed) for all equal seeds, some at a time."""
+        found = np.flatnonzero(self.marked[seeds & self.bits])
+        first, last = (np.searchsorted(self.seeds, seeds[found], side=side) for side in ("left", "right"))
+        real = last > first
+        found, first, counts = found[real], first[real], (last - first)[real]
+        part = np.cumsum(counts) // _HITS
+        for at in np.split(np.arange(len(found)), np.flatnonzero(np.diff(part)) + 1):
+            if len(at):
+                n = counts[at]
+                ends = np.cumsum(n)
+                yield np.repeat(found[at], n), np.arange(ends[-1]) + np.repeat(first[at] - ends + n, n)
 
 
 def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,64 +107,67 @@ def _rows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], -1)
 
 
+def _candidates(words: Words, items: Items, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, item, first word, word after the last) of stretches that may hold a copy."""
+    seeds, at = _seeds(words)
+    rows = words.rows
+    for hit, seed in items.hits(seeds):
+        where, item = at[hit], items.item[seed]
+        size = np.diff(items.offsets)[item]
+        # Seeds that place an item's start in the same half of its length are one candidate.
+        width = size // 2 + 1
+        row, part = rows[where], (where - items.place[seed]) // width
+        order = np.lexsort((part, item, row))
+        row, item, part, size, width = (x[order] for x in (row, item, part, size, width))
+        new = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (part[1:] != part[:-1]))
+        row, item, part, size, width = (x[new] for x in (row, item, part, size, width))
+        # A copy that scores enough has no more added words than this.
+        slack = np.ceil(MATCH * size * (1 - least)).astype(np.int64)
+        yield row, item, np.maximum(part * width - slack, words.offsets[row]), np.minimum((part + 1) * width + size + slack, words.offsets[row + 1])
+
+
 def _passages(texts: pa.Array, items: Items, least: float) -> list[tuple[int, int, float, int, int]]:
     """(text, item, share of the whole copy's score, first and last word) of each copied passage."""
     words = split_words(texts)
-    seeds, at = ngrams(words, SEED_WORDS)
-    hit, seed = items.hits(seeds)
-    if not len(hit):
-        return []
-    where, item = at[hit], items.item[seed]
-    row = words.rows[where]
-    begin = where - items.place[seed]  # where the item would start in the text
-    order = np.lexsort((begin, item, row))
-    row, item, begin = row[order], item[order], begin[order]
-    sizes = np.diff(items.offsets)[item]
-    # Seeds that place an item at about the same position are one candidate.
-    new = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > sizes[1:] // 2))
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(new)) - 1
-    row, item, sizes = row[first], item[first], sizes[first]
-    slack = sizes // 4 + 2
-    starts = np.maximum(begin[first] - slack, words.offsets[row])
-    ends = np.minimum(begin[last] + sizes + slack, words.offsets[row + 1])
     # Words as small non-negative numbers, so that padding can be negative.
     small = lambda h: (h >> np.uint64(2)).astype(np.int64)
     own, tested = small(words.hashes), small(items.hashes)
     found = []
-    by_size = np.argsort(ends - starts, kind="stable")
-    for part in (by_size[i : i + _PAIRS] for i in range(0, len(by_size), _PAIRS)):
-        left = _rows(tested, items.offsets[item[part]], items.offsets[item[part] + 1])
-        score, a, b = align(left, _rows(own, starts[part], ends[part]))
-        share = score / (MATCH * sizes[part])
-        for i in np.flatnonzero((share >= least) & (b - a + 1 >= np.minimum(LEAST_WORDS, sizes[part]))):
-            start = int(starts[part[i]] - words.offsets[row[part[i]]])
-            found.append((int(row[part[i]]), int(item[part[i]]), float(share[i]), start + int(a[i]), start + int(b[i])))
-    return found
-
-
-def _seed_counts(docs: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """How often the items' seeds occur in all documents."""
-    distinct = np.unique(items.seeds)
-    shared = docs.sparkSession.sparkContext.broadcast(distinct)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        total = np.zeros(len(known), dtype=np.int64)
-        for batch in batches:
-            for block in blocks(batch, "_text"):
-                seeds, _ = ngrams(split_words(block.column(0)), SEED_WORDS)
-                at = np.minimum(np.searchsorted(known, seeds), len(known) - 1)
-                total += np.bincount(at[known[at] == seeds], minlength=len(known))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["seed", "times"])
-
-    if not len(distinct):
-        return distinct, np.zeros(0, np.int64)
-    found = docs.select("_text").mapInArrow(count, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times")).toArrow()
-    times = np.zeros(len(distinct), dtype=np.int64)
-    times[found["seed"].to_numpy()] = found["times"].to_numpy()
-    return distinct, times
+    for row, item, starts, ends in _candidates(words, items, least):
+        while len(row):
+            size, rest = np.diff(items.offsets)[item], []
+            by_size = np.argsort(ends - starts, kind="stable")
+            for part in (by_size[i : i + _PAIRS] for i in range(0, len(by_size), _PAIRS)):
+                left, right = _rows(tested, items.offsets[item[part]], items.offsets[item[part] + 1]), _rows(own, starts[part], ends[part])
+                # Stretches with too few of the item's words cannot score enough; 16 bits of a word suffice to tell.
+                shared = (left.astype(np.uint16)[:, :, None] == right.astype(np.uint16)[:, None, :]).any(axis=2) & (left >= 0)
+                likely = np.flatnonzero(shared.sum(axis=1) >= least * size[part])
+                if not len(likely):
+                    continue
+                part = part[likely]
+                score, a, b = align(left[likely], right[likely])
+                share = score / (MATCH * size[part])
+                for i in np.flatnonzero((share >= least) & (b - a + 1 >= np.minimum(LEAST_WORDS, size[part]))):
+                    k = part[i]
+                    first, last = int(starts[k] + a[i]), int(starts[k] + b[i])
+                    found.append((int(row[k]), int(item[k]), float(share[i]), first, last))
+                    # The words before and after the passage may hold another copy.
+                    rest += [(row[k], item[k], x, y) for x, y in ((starts[k], first), (last + 1, ends[k])) if y - x >= least * size[k]]
+            row, item, starts, ends = np.array(rest, dtype=np.int64).reshape(-1, 4).T
+    return [(row, item, share, first - int(words.offsets[row]), last - int(words.offsets[row])) for row, item, share, first, last in _distinct(found)]
+
+
+def _distinct(found: list[tuple[int, int, float, int, int]]) -> list[tuple[int, int, float, int, int]]:
+    """The best of passages that overlap by more than half, as neighbouring candidates find the same copy."""
+    kept: list[tuple[int, int, float, int, int]] = []
+    for new in sorted(set(found), key=lambda p: (p[0], p[1], p[3], p[4])):
+        if kept and kept[-1][:2] == new[:2]:
+            old = kept[-1]
+            if 2 * (min(old[4], new[4]) - new[3] + 1) > min(old[4] - old[3], new[4] - new[3]) + 1:
+                kept[-1] = max(old, new, key=lambda p: p[2])
+                continue
+        kept.append(new)
+    return kept
 
 
 def contaminated_passages(
@@ -192,7 +195,6 @@ def contaminated_passages(
     for part in range(parts):
         block = tests.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
         items = Items(block["item"].to_pylist(), pa.concat_arrays(block["text"].chunks) if len(block) else pa.array([], pa.string()))
-        items.keep_rare(*_seed_counts(texts, items))
         found.append(texts.mapInArrow(_finder(docs.sparkSession.sparkContext.broadcast(items), least_score, id_col), schema))
     return reduce(DataFrame.unionByName, found)
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobsift.llm import decontaminate, passages
@@ -49,6 +50,22 @@ def test_copied_and_edited_items(spark, item, monkeypatch):
     assert decontaminate.contaminated_passages(docs, benchmark.limit(0)).collect() == []
 
 
+def test_lone_copies_with_replaced_words(spark):
+    cases = [(size, every) for size, every in ((12, 6), (30, 3), (30, 8), (60, 5)) for _ in range(10)]
+    copied = [words(size) for size, _ in cases]
+    replaced = [[f"other{i}" if i % every == every - 1 else w for i, w in enumerate(c)] for c, (_, every) in zip(copied, cases, strict=True)]
+    docs = spark.createDataFrame([(i, " ".join(words(50) + c + words(50))) for i, c in enumerate(replaced)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copied)], "item_id long, text string")
+    found = decontaminate.contaminated_passages(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(cases))]
+
+
+def test_copies_side_by_side(item):
+    items = decontaminate.Items([1], pa.array([" ".join(item)]))
+    found = decontaminate._passages(pa.array([" ".join(item * 3)]), items, 0.5)
+    assert [f[3:] for f in found] == [(0, 29), (30, 59), (60, 89)]
+
+
 def test_alignment_against_a_plain_table():
     rng = np.random.default_rng(1)
     left, right = rng.integers(0, 4, (50, 9)), rng.integers(0, 4, (50, 14))
