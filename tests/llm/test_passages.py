@@ -106,3 +106,8 @@ def test_chain_keeps_order_and_skips_strays():
     starts, sources, lengths = [0, 12, 20, 30], [100, 112, 5, 131], [10, 8, 6, 10]
     best = max(passages.chain(starts, sources, lengths), key=len)
     assert best == [0, 1, 3]
+
+
+def test_second_passage_far_after_a_long_one():
+    starts, sources, lengths = [0, 700, 725], [0, 700, 725], [500, 20, 20]
+    assert sorted(passages.chain(starts, sources, lengths)) == [[0], [1, 2]]
