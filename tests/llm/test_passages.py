@@ -111,3 +111,18 @@ def test_chain_keeps_order_and_skips_strays():
 def test_second_passage_far_after_a_long_one():
     starts, sources, lengths = [0, 700, 725], [0, 700, 725], [500, 20, 20]
     assert sorted(passages.chain(starts, sources, lengths)) == [[0], [1, 2]]
+
+
+def test_edited_passages(spark):
+    rows, planted = [], 0
+    for size in (50, 60, 80):
+        for every in (5, 6, 10, 20):
+            for _ in range(10):
+                passage = words(size)
+                changed = [f"other{i}" if i % every == every // 2 else w for i, w in enumerate(passage)]
+                rows += [(planted, " ".join(words(60) + passage + words(60))), (planted + 1000, " ".join(words(30) + changed + words(90)))]
+                planted += 1
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.source_id) for r in found}
+    assert pairs <= {(i + 1000, i) for i in range(planted)}
+    assert len(pairs) >= 0.95 * planted
