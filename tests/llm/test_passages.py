@@ -126,3 +126,12 @@ def test_edited_passages(spark):
     pairs = {(r.doc_id, r.source_id) for r in found}
     assert pairs <= {(i + 1000, i) for i in range(planted)}
     assert len(pairs) >= 0.95 * planted
+
+
+def test_passage_of_sentences_that_earlier_documents_have(spark):
+    sentences = [words(35) for _ in range(6)]
+    rows = [(i, " ".join(words(50) + s + words(50))) for i, s in enumerate(sentences)]
+    whole = sum(sentences, [])
+    rows += [(10, " ".join(words(20) + whole + words(20))), (11, " ".join(words(70) + whole))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(11, 10, 70, 279, 20, 229, 1.0)]
