@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import class_lm, decontaminate, exact_dedup, line_dedup, passages, quality, similar, tokenize, toxicity
+from jobsift.llm import class_lm, decontaminate, exact_dedup, line_dedup, passages, quality, sharding, similar, tokenize, toxicity
 from jobsift.sources.tables import read_table
 
 
@@ -81,3 +81,18 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share with an earlier document, exactly or with small edits."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and place in it, after a uniform shuffle into eight shards of equal row counts."""
+    dealt = sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
