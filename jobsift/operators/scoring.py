@@ -57,6 +57,16 @@ def exemplar_matches(postings: DataFrame, exemplars: DataFrame) -> DataFrame:
     return checked.select("exemplar_id", job_id.alias("job_id"), F.col("matches").cast("bigint").alias("matches"))
 
 
+def confirmed_matches(postings: DataFrame, exemplars: DataFrame) -> DataFrame:
+    """``exemplar_matches``, looked up at once.
+
+    A job over these rows fails before it ranks anything, also if it reads no score. There
+    is one row for each exemplar of a short, hand-kept list.
+    """
+    found = exemplar_matches(postings, exemplars)
+    return postings.sparkSession.createDataFrame(found.collect(), found.schema)
+
+
 def exemplar_vectors(features: DataFrame, matches: DataFrame) -> DataFrame:
     """``(job_id, bucket, weight)`` of the exemplar postings, each posting once."""
     ids = matches.select("job_id").distinct()

@@ -176,7 +176,7 @@ def write_replayed_window(records: DataFrame, pages: DataFrame, log_path: str, s
     from jobsift.session import reuse
     from jobsift.sources.sinks import read_if_exists
 
-    window = pages.where((F.col("fetched_at") >= F.lit(start).cast("timestamp")) & (F.col("fetched_at") < F.lit(end).cast("timestamp")))
+    window = pages.where((F.col("fetched_at") >= X.utc_timestamp(start)) & (F.col("fetched_at") < X.utc_timestamp(end)))
     inside = _fetch_hour(window)
     rows = records.join(inside, "page_id")
     logged = read_if_exists(records.sparkSession, log_path, "json", schema=rows.schema)

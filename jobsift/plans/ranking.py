@@ -54,7 +54,7 @@ def ranking_inputs(sightings: DataFrame, exemplars: DataFrame, as_of=None) -> Ra
     postings = reuse(P.dedup_postings(sightings))
     counts = reuse(FT.term_counts(postings))
     idf = FT.fit_idf(counts, FT.posting_count(postings))
-    matches = S.exemplar_matches(postings, exemplars)
+    matches = S.confirmed_matches(postings, exemplars)
     return RankingInputs(postings, counts, idf, matches, date_param(as_of, P.latest_valid_date(sightings)))
 
 

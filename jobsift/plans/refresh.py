@@ -77,7 +77,7 @@ def daily_refresh(
     sinks.replace_dataset(T.ewma(T.daily_counts_long(pop, "region", REGIONS)), path("region_trends"))
     sinks.replace_dataset(T.ewma(T.daily_counts_long(pop, "title_class", TITLE_CLASSES)), path("title_class_trends"))
 
-    matches = S.exemplar_matches(postings, tables.exemplars(spark, data_dir))
+    matches = S.confirmed_matches(postings, tables.exemplars(spark, data_dir))
     candidates = R.ranking_candidates(postings, as_of_c)
     scores = S.mean_scores(candidates, features, matches)
     ranked = R.rank_within_regions(candidates.join(scores, "job_id")).select(*R.RANKED_COLUMNS)

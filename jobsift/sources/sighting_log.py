@@ -5,12 +5,8 @@ company, location, link, date and text; other fields are ignored. Lines are
 dirty: empty, cut off, followed by a stray ``{``, missing fields, carrying
 extra ones, ``\\u`` escapes or raw UTF-8.
 
-A line is a *good record* only when its whole body is one JSON object. Spark's
-JSON readers stop after the first value and accept trailing garbage, so the
-structure is checked first with a full-match pattern (possessive, so long
-texts cannot make it backtrack), then the body is parsed with
-``try_parse_json``, which rejects bad escapes and numbers. Fields are read
-from the parsed value as strings; the schema is declared, never inferred.
+A line is a *good record* only when its whole body is one JSON object. Of a key that
+the object repeats, the last value counts. The schema is declared, never inferred.
 """
 
 from __future__ import annotations
@@ -25,15 +21,22 @@ FIELDS = ("title", "company", "location", "link", "date", "text")
 _PATH_HOUR = r"^json/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
 
 
-def is_good_record(body: Column) -> Column:
-    """True when the whole body is one JSON object, whatever values it holds.
+_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 
-    The parser passes over text after a complete value. Inside an array and inside an
-    object, any such text breaks the one or the other.
+
+def parsed_record(body: Column) -> Column:
+    """The string fields of a body that is one JSON object and nothing else; null for any other.
+
+    Spark's parser passes over text after a complete value. Inside an array such text is
+    an error, unless it starts by closing the array; bodies in which that could happen are
+    parsed again inside an object.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.coalesce(body.rlike(r"^[ \t\n\r]*\{") & in_array.isNotNull() & in_object.isNotNull(), F.lit(False))
+    fields = ", ".join(f"{f}: string" for f in FIELDS)
+    in_array = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")), f"v array<struct<{fields}>>, _bad string", _JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string, _bad string", _JSON)
+    whole = F.when(body.rlike(r"\}\s*\]"), in_object["_bad"].isNull()).otherwise(True)
+    good = body.rlike(r"^[ \t\n\r]*\{") & in_array["_bad"].isNull() & (F.size(in_array["v"]) == 1) & whole
+    return F.when(good, in_array["v"][0])
 
 
 def delivered_hour(path: Column) -> Column:
@@ -46,17 +49,13 @@ def delivered_hour(path: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line: line_id, path, delivered_hour, the six fields (date
     typed), reason (``not_json``, ``bad_date`` or null)."""
-    good = is_good_record(F.col("body"))
-    v = F.try_parse_json(F.col("body"))
-    fields = {f: F.when(good, F.try_variant_get(v, f"$.{f}", "string")) for f in FIELDS}
     parsed = lines.select(
         "line_id",
         "path",
         delivered_hour(F.col("path")).alias("delivered_hour"),
-        good.alias("_good"),
-        *[fields[f].alias(f) for f in FIELDS],
-    )
-    reason = F.when(~F.col("_good"), F.lit("not_json")).when(strict_date(F.col("date")).isNull(), F.lit("bad_date"))
+        parsed_record(F.col("body")).alias("_record"),
+    ).select("*", "_record.*")
+    reason = F.when(F.col("_record").isNull(), F.lit("not_json")).when(strict_date(F.col("date")).isNull(), F.lit("bad_date"))
     return parsed.select(
         "line_id",
         "path",
@@ -73,10 +72,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """Lines whose body is a good record, with the six raw string fields."""
-    v = F.try_parse_json(F.col("body"))
-    return lines.where(is_good_record(F.col("body"))).select(
-        "line_id", "path", *[F.try_variant_get(v, f"$.{f}", "string").alias(f) for f in FIELDS]
-    )
+    parsed = lines.select("line_id", "path", parsed_record(F.col("body")).alias("_record"))
+    return parsed.where(F.col("_record").isNotNull()).select("line_id", "path", "_record.*")
 
 
 def record_json(cols=FIELDS) -> Column:
