@@ -15,7 +15,7 @@ run in the JVM, following the HTML5 tokenizer where it matters:
 Pieces are joined with no separator, so ``<p>A</p><p>B</p>`` gives ``AB``.
 
 Reference decoding uses Python's ``html.unescape`` (the full HTML5 table) in an
-Arrow-batched pandas UDF; it sees only already-stripped text.
+Arrow-batched pandas UDF; it sees only already-stripped text that holds an ``&``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from jobsift.functions.location import WHITESPACE_CLASS
 
@@ -42,8 +42,6 @@ _TAG = r"<[A-Za-z/!?][^'\">]*+(?:(?:\"[^\"]*+\"|'[^']*+')[^'\">]*+)*+>"
 # A tag cut off by the end of the text.
 _CUT_TAG = r"<[A-Za-z/!?][^>]*+\z"
 
-_BOLD = r"(?i)</?b>"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,13 +49,26 @@ def _col(c: Column | str) -> Column:
 
 @F.pandas_udf(StringType())
 def _unescape(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: _html.unescape(v) if isinstance(v, str) and "&" in v else v)
+    return s.map(_html.unescape, na_action="ignore")
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _unescape_each(s: pd.Series) -> pd.Series:
+    return s.map(lambda values: [v and _html.unescape(v) for v in values], na_action="ignore")
 
 
 def decode_references(c: Column | str) -> Column:
     """Decode named and numeric character references (HTML5 rules)."""
     c = _col(c)
-    return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+    # Spark sends every row to the function, so rows without a reference send null.
+    return F.when(c.contains("&"), _unescape(F.when(c.contains("&"), c))).otherwise(c)
+
+
+def decode_each(c: Column | str) -> Column:
+    """Decode the references in every string of an array; nulls stay."""
+    c = _col(c)
+    has_any = F.exists(c, lambda v: F.coalesce(v.contains("&"), F.lit(False)))
+    return F.when(has_any, _unescape_each(F.when(has_any, c))).otherwise(c)
 
 
 def strip_tags(c: Column | str) -> Column:
@@ -89,7 +100,3 @@ def flatten_whitespace(c: Column | str) -> Column:
     """Each newline, carriage return and tab becomes one space; runs are kept."""
     return F.translate(_col(c), "\n\r\t", "   ")
 
-
-def strip_bold(c: Column | str) -> Column:
-    """Remove ``<b>`` highlight tags that search pages wrap around matches."""
-    return F.regexp_replace(_col(c), _BOLD, "")

@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.dates import utc_date
 from jobsift.functions.html import (
+    decode_each,
     decode_references,
     flatten_whitespace,
     fragment_text,
-    html_to_text,
     remove_hidden,
+    strip_tags,
     trim_unicode,
 )
 
@@ -64,6 +65,8 @@ _LOCATION = (
     r"(?s)<span\b[^>]*?\s(?:itemprop\s*=\s*\"addressLocality\"|class\s*=\s*\"location\")[^>]*>(.*?)</span\s*>"
 )
 _ANCHOR_TAGS = rf"(?s)<a\b{_ATTRIBUTES}>"
+# What a page is cut into: cards, and marked anchors that no location span follows.
+_PIECE = rf"{_CARD}|<a\b{_MARKED}{_ATTRIBUTES}>"
 _SCHEME_HOST = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 
 REJECT_REASONS = ("empty_title", "no_company", "no_link", "no_posting_page")
@@ -87,6 +90,67 @@ def scheme_host(url: Column) -> Column:
     return _x(url, _SCHEME_HOST)
 
 
+def _card_fields(card: Column) -> list[Column]:
+    attrs = _x(card, _ANCHOR_OPEN)
+    raw_title = F.when(attrs.rlike(_HAS_TITLE_ATTR), _x(attrs, _TITLE_ATTR)).otherwise(_x(card, _ANCHOR_TEXT))
+    return [strip_tags(raw_title), F.when(card.rlike(_HAS_COMPANY), strip_tags(_x(card, _COMPANY))), strip_tags(_x(card, _LOCATION))]
+
+
+def _anchor_fields(tag: Column) -> list[Column]:
+    return [F.when(tag.rlike(_HAS_TITLE_ATTR), _x(tag, _TITLE_ATTR)), _x(tag, _HREF_ATTR)]
+
+
+def with_cards(pages: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """Add ``cards``: each page's cards in order, with the link that the cross-check gives them.
+
+    An element has pos, title, company, location and link (see ``match_cards_to_links``).
+    Each page is read once and stays one row, so there is nothing to shuffle and the same
+    code runs on a stream. Pages that are no successful listing have null.
+    """
+    is_listing = (F.col("kind") == "listing") & (F.col("http_status") == 200)
+    visible = remove_hidden(F.when(is_listing, F.col("html")))
+    cut = pages.withColumn("_pieces", F.regexp_extract_all(visible, F.lit(_PIECE), F.lit(0)))
+    # A piece that is longer than its first tag is a card; further anchors can stand inside one.
+    cards = F.filter("_pieces", lambda p: F.char_length(p) > F.char_length(_x(p, _ANCHOR_TAGS, 0)))
+    tags = F.flatten(F.transform("_pieces", lambda p: F.regexp_extract_all(p, F.lit(_ANCHOR_TAGS), F.lit(0))))
+    anchors = F.filter(tags, lambda t: t.rlike(_HAS_MARKER) & t.rlike(_HAS_HREF_ATTR))
+    cut = cut.withColumn("_cards", cards).withColumn("_anchors", anchors)
+    # All strings of a page are decoded together: three of each card, then two of each anchor.
+    strings = F.concat(
+        F.flatten(F.transform("_cards", lambda c: F.array(*_card_fields(c)))),
+        F.flatten(F.transform("_anchors", lambda t: F.array(*_anchor_fields(t)))),
+    )
+    texts = cut.withColumn("_raw", strings).withColumn("_decoded", decode_each("_raw")).withColumn("_texts", F.transform("_decoded", trim_unicode))
+    first = 3 * F.size("_cards")
+    at = F.col("_texts")
+    hrefs = F.transform("_anchors", lambda _, i: F.struct(F.substring(at[first + 2 * i], 1, prefix_chars).alias("prefix"), at[first + 2 * i + 1].alias("href")))
+    prefixes = F.transform("_cards", lambda _, i: F.substring(at[3 * i], 1, prefix_chars))
+    split = texts.withColumn("_hrefs", hrefs).withColumn("_prefixes", prefixes)
+
+    def card(_, i: Column) -> Column:
+        mine = F.get("_prefixes", i)
+        earlier = F.size(F.filter(F.slice("_prefixes", 1, i), lambda p: p == mine))
+        same = F.filter("_hrefs", lambda a: a["prefix"] == mine)
+        return F.struct(
+            i.alias("pos"),
+            at[3 * i].alias("title"),
+            at[3 * i + 1].alias("company"),
+            at[3 * i + 2].alias("location"),
+            F.when(mine != "", F.get(same, earlier)["href"]).alias("link"),
+        )
+
+    return split.select(*pages.columns, F.transform("_cards", card).alias("cards"))
+
+
+def linked_cards(pages: DataFrame) -> DataFrame:
+    """``(page_id, pos, title, link, company, location)`` and the listing's search_id, date and host, per card."""
+    read = with_cards(listing_pages(pages).select("page_id", "kind", "http_status", "search_id", "url", "fetched_at", "html"))
+    # With inline(), Spark would first cut every page once more, to leave out those without cards.
+    return read.select(
+        "page_id", "search_id", utc_date("fetched_at").alias("date"), scheme_host(F.col("url")).alias("_host"), F.inline_outer("cards")
+    ).where(F.col("pos").isNotNull())
+
+
 def listing_cards(pages: DataFrame) -> DataFrame:
     """``(page_id, pos, title, company, location)`` per card of each listing page."""
     listings = listing_pages(pages).select("page_id", remove_hidden(F.col("html")).alias("_html"))
@@ -157,20 +221,13 @@ def _latest_posting_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def attach_posting_pages(pages: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add the listing's ``search_id`` and UTC ``date`` and the card's ``posting_page_id``.
+def attach_posting_pages(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add each card's ``posting_page_id`` to the rows of ``linked_cards``.
 
     The lookup URL is the listing's scheme and host followed by the full link;
     cards without a link get a null page.
     """
-    listing_meta = listing_pages(pages).select(
-        F.col("page_id").alias("_lp"),
-        scheme_host(F.col("url")).alias("_host"),
-        utc_date("fetched_at").alias("date"),
-        "search_id",
-    )
-    with_meta = matched.join(listing_meta, matched["page_id"] == listing_meta["_lp"]).drop("_lp")
-    with_url = with_meta.withColumn("_url", F.when(F.col("link").isNotNull(), F.concat(F.col("_host"), F.col("link"))))
+    with_url = cards.withColumn("_url", F.concat("_host", "link"))
     candidates = _latest_posting_pages(pages)
     return with_url.join(
         candidates,
@@ -179,6 +236,16 @@ def attach_posting_pages(pages: DataFrame, matched: DataFrame) -> DataFrame:
     ).drop("url", "_day", "_url", "_host")
 
 
+def reject_reason(found: Column) -> Column:
+    """Why a card makes no record: the first check that it fails, or null. ``found``: it has a posting page."""
+    return (
+        F.when(F.col("title") == "", F.lit("empty_title"))
+        .when(F.col("company").isNull(), F.lit("no_company"))
+        .when(F.col("link").isNull(), F.lit("no_link"))
+        .when(~found, F.lit("no_posting_page"))
+    )
+
+
 def card_outcomes(pages: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Every card with its link, posting page and ``reason`` (null when accepted).
 
@@ -187,20 +254,14 @@ def card_outcomes(pages: DataFrame, listings: DataFrame | None = None) -> DataFr
     posting pages are always looked up in ``pages``.
     """
     listings = pages if listings is None else listings
-    matched = match_cards_to_links(listing_cards(listings), listing_links(listings))
-    looked_up = attach_posting_pages(pages, matched)
-    reason = (
-        F.when(F.col("title") == "", F.lit("empty_title"))
-        .when(F.col("company").isNull(), F.lit("no_company"))
-        .when(F.col("link").isNull(), F.lit("no_link"))
-        .when(F.col("posting_page_id").isNull(), F.lit("no_posting_page"))
-    )
-    return looked_up.withColumn("reason", reason)
+    looked_up = attach_posting_pages(pages, linked_cards(listings))
+    return looked_up.withColumn("reason", reject_reason(F.col("posting_page_id").isNotNull()))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` of each successfully fetched posting page."""
-    return posting_pages(pages).select("page_id", "url", html_to_text(F.col("html")).alias("text"))
+    stripped = posting_pages(pages).select("page_id", "url", strip_tags(remove_hidden("html")).alias("_stripped"))
+    return stripped.select("page_id", "url", decode_references("_stripped").alias("text"))
 
 
 def sightings_from_outcomes(pages: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -37,15 +37,12 @@ def posting_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_cards_to_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = tables.raw_pages(spark, data_dir)
-    matched = X.match_cards_to_links(X.listing_cards(pages), X.listing_links(pages))
-    return matched.select("page_id", "pos", "title", "link")
+    return X.linked_cards(tables.raw_pages(spark, data_dir)).select("page_id", "pos", "title", "link")
 
 
 def card_posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.raw_pages(spark, data_dir)
-    matched = X.match_cards_to_links(X.listing_cards(pages), X.listing_links(pages))
-    looked_up = X.attach_posting_pages(pages, matched.where(F.col("link").isNotNull()))
+    looked_up = X.attach_posting_pages(pages, X.linked_cards(pages).where(F.col("link").isNotNull()))
     return looked_up.select("page_id", "pos", "link", "posting_page_id")
 
 
@@ -125,9 +122,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that cards of two or more searches carried on the same UTC day."""
     pages = tables.raw_pages(spark, data_dir)
-    matched = X.match_cards_to_links(X.listing_cards(pages), X.listing_links(pages)).where(F.col("link").isNotNull())
-    meta = X.listing_pages(pages).select("page_id", "search_id", utc_date("fetched_at").alias("day"))
-    carried = matched.join(meta, "page_id").select("day", "link", "search_id").distinct()
+    cards = X.linked_cards(pages).where(F.col("link").isNotNull())
+    carried = cards.select(F.col("date").alias("day"), "link", "search_id").distinct()
     agg = carried.groupBy("day", "link").agg(
         F.count(F.lit(1)).alias("searches"), F.array_sort(F.collect_list("search_id")).alias("search_ids")
     )

@@ -13,10 +13,7 @@ after a failure leaves the same state as one clean run.
   distinct (title, company) pairs; late records update their date's counts.
 * ``postings_stream``: the postings table kept equal to a full rebuild, one
   batch at a time (see ``jobsift.operators.upsert``).
-* ``page_ingest_stream``: stored pages -> sighting records. A listing page is
-  ingested once the stream has seen pages fetched an hour after it (its
-  posting pages arrive within that hour); ``flush_pages`` ingests the rest
-  when the input is complete.
+* ``page_ingest_stream``: stored pages -> sighting records, each when its day has ended.
 """
 
 from __future__ import annotations
@@ -26,12 +23,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import extract as X
 from jobsift.operators import upsert as U
 from jobsift.operators.postings import POSTING_KEY, dedup_postings, valid_sightings
 from jobsift.sources import tables
 from jobsift.sources.sighting_log import parse_lines
-from jobsift.sources.sinks import append_new, read_if_exists, replace_partitions
+from jobsift.sources.sinks import read_if_exists, replace_partitions
+from jobsift.streaming.pages import SETTLED, settled_cards
 
 SIGHTING_STATE = "record_id bigint, delivered_at timestamp, title string, company string, location string, link string, date date, text string"
 
@@ -179,24 +176,6 @@ def read_postings(spark: SparkSession, out: str) -> DataFrame:
     return table.where(F.col("version") == last).drop("version")
 
 
-def _ingest_ready(session: SparkSession, out: str, ready_before) -> None:
-    pages_path = os.path.join(out, "pages")
-    emitted_path = os.path.join(out, "emitted")
-    pages = read_if_exists(session, pages_path)
-    if pages is None:
-        return
-    listings = pages.where(F.col("kind") == "listing")
-    if ready_before is not None:
-        listings = listings.where(F.col("fetched_at") < ready_before)
-    emitted = read_if_exists(session, emitted_path)
-    if emitted is not None:
-        listings = listings.join(emitted, "page_id", "left_anti")
-    records, rejects = X.ingest(pages, listings)
-    append_new(records, os.path.join(out, "records"), ["page_id", "pos"])
-    append_new(rejects, os.path.join(out, "rejects"), ["page_id", "pos"])
-    append_new(listings.select("page_id"), emitted_path, "page_id")
-
-
 def page_ingest_stream(
     spark: SparkSession,
     source: str,
@@ -204,32 +183,29 @@ def page_ingest_stream(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-    wait: str = "1 hour",
+    lateness: str = "10 minutes",
 ):
-    """Start the page stream; records are appended under ``out/records``."""
+    """Start the page stream; see ``jobsift.streaming.pages``. Returns the running query.
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        append_new(batch, os.path.join(out, "pages"), "page_id")
-        seen = read_if_exists(session, os.path.join(out, "pages"))
-        newest = seen.agg(F.max("fetched_at")).first()[0]
-        if newest is not None:
-            cutoff = session.range(1).select((F.lit(newest) - F.expr(f"INTERVAL {wait}")).alias("c")).first()[0]
-            _ingest_ready(session, out, F.lit(cutoff))
-
-    stream = _source(spark, source, tables.RAW_PAGES_SCHEMA, max_files)
-    return _trigger(
-        stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
-    ).start()
+    Records and rejected cards go to one table under ``out``, partitioned by ``outcome``.
+    """
+    cards = settled_cards(_source(spark, source, tables.RAW_PAGES_SCHEMA, max_files), lateness)
+    outcome = F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
+    writer = cards.withColumn("outcome", outcome).writeStream.format("parquet").partitionBy("outcome")
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start(out)
 
 
-def flush_pages(spark: SparkSession, out: str) -> None:
-    """Ingest every listing not yet ingested (call when the input is complete)."""
-    _ingest_ready(spark, out, None)
+def _read_settled(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(f"{SETTLED}, outcome string").parquet(out)  # nothing may be written yet
 
 
 def read_page_records(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "records"))
+    cards = _read_settled(spark, out).where(F.col("outcome") == "record")
+    return cards.select("page_id", "pos", "title", "company", "location", "link", "date", "text")
+
+
+def read_page_rejects(spark: SparkSession, out: str) -> DataFrame:
+    return _read_settled(spark, out).where(F.col("outcome") == "reject").select("page_id", "pos", "reason")
 
 
 __all__ = [
@@ -239,7 +215,7 @@ __all__ = [
     "postings_stream",
     "read_postings",
     "page_ingest_stream",
-    "flush_pages",
     "read_page_records",
+    "read_page_rejects",
     "POSTING_KEY",
 ]
