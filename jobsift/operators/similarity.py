@@ -3,15 +3,12 @@
 Vectors are sparse rows ``(job_id, bucket, weight)``; weights are
 non-negative, so a dot product only gains from shared buckets.
 
-Exact pairs (cosine >= t) use prefix filtering. Buckets are ordered rarest
-first among the candidates. For a unit vector u, its *prefix* is the shortest
-run of its buckets, in that order, after which the remaining weights have
-norm below t. If u.v >= t then v has a non-zero weight in u's prefix, because
-u.v <= (u_prefix . v) + |u_suffix| * |v| and the suffix part alone stays below
-t. Candidate pairs are therefore found by joining each vector's prefix buckets
-with the buckets of the others, then every candidate is verified with its exact
-dot product. Rare buckets form small groups, so far fewer pairs are formed
-than all pairs of postings, and nothing is dropped.
+Exact pairs are found by comparing blocks of vectors as matrices. Hashed bigram vectors
+fill a third of their 350 buckets and lie nearly at right angles to each other, so rare
+buckets, pivots and the triangle inequality rule out hardly any pair; a matrix product
+compares a million pairs in some milliseconds instead. Postings can only be compared
+within groups (such as companies), and a group of any size is cut into blocks: each pair
+of blocks is a task of its own with two blocks in memory, and only what is found leaves it.
 
 Approximate pairs use random-hyperplane (sign) hashing: each band of ``bits``
 signs must agree for two postings to become candidates, in any of ``bands``
@@ -21,9 +18,13 @@ threshold and misses fall with more bands.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_VECTORS = 1000  # vectors on either side of a matrix product
+
 
 def unit_vectors(features: DataFrame) -> DataFrame:
     """``(job_id, bucket, u)`` with each posting's weights scaled to unit norm;
@@ -48,31 +49,65 @@ def exact_dots(pairs: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(features: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """All unordered pairs with cosine >= ``threshold``: ``job_id_a < job_id_b, cosine``."""
-    units = unit_vectors(features)
-    # Bucket order: rarest first (fewest postings), ties by bucket.
-    order = units.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
-    ranked_buckets = order.select("bucket", F.row_number().over(Window.orderBy("_df", "bucket")).alias("_rank"))
-    # One row per bucket: bounded by the feature width.
-    ordered = units.join(F.broadcast(ranked_buckets), "bucket")
-    # Norm of the weights that come after each bucket in that order.
-    after = Window.partitionBy("job_id").orderBy("_rank").rowsBetween(1, Window.unboundedFollowing)
-    with_rest = ordered.withColumn("_rest", F.sqrt(F.coalesce(F.sum(F.col("u") * F.col("u")).over(after), F.lit(0.0))))
-    # Prefix: buckets up to and including the first one whose remaining norm is below t.
-    before = Window.partitionBy("job_id").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = with_rest.withColumn(
-        "_done_before", F.coalesce(F.max((F.col("_rest") < threshold).cast("int")).over(before), F.lit(0))
-    ).where(F.col("_done_before") == 0)
-    probe = prefix.select(F.col("job_id").alias("_p"), "bucket")
-    others = units.select(F.col("job_id").alias("_o"), "bucket")
-    candidates = (
-        probe.join(others, "bucket")
-        .where(F.col("_p") != F.col("_o"))
-        .select(F.least("_p", "_o").alias("job_id_a"), F.greatest("_p", "_o").alias("job_id_b"))
-        .distinct()
+def _block_pairs(units: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Every vector once for each pair of blocks that its own block is in: ``group, first, second, block, job_id``
+    and its ``buckets`` and weights ``u``. Groups of one vector are left out."""
+    vectors = units.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "u"))).alias("_v"))
+    vectors = vectors.select("job_id", F.col("_v.bucket").alias("buckets"), F.col("_v.u").alias("u"))
+    grouped = vectors.withColumn("group", F.lit("")) if groups is None else vectors.join(groups, "job_id")
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    blocks = F.ceil(F.col("_n") / BLOCK_VECTORS).cast("int")
+    dealt = grouped.join(sizes, "group").withColumn("_blocks", blocks)
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("job_id"), "_blocks").cast("int"))
+    paired = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return paired.select(
+        "group", F.least("block", "_other").alias("first"), F.greatest("block", "_other").alias("second"), "block", "job_id", "buckets", "u"
     )
-    return exact_dots(candidates, units).where(F.col("cosine") >= threshold)
+
+
+def _matches(rows: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a block pair that reach the threshold, smaller job_id first, and their cosines."""
+    dense = np.zeros((len(rows), int(max(b.max() for b in rows["buckets"])) + 1))
+    at = np.repeat(np.arange(len(rows)), rows["buckets"].map(len))
+    dense[at, np.concatenate(rows["buckets"].to_numpy())] = np.concatenate(rows["u"].to_numpy())
+    ids = rows["job_id"].to_numpy()
+    left = (rows["block"] == rows["first"]).to_numpy()
+    right = (rows["block"] == rows["second"]).to_numpy()
+    cosines = dense[left] @ dense[right].T
+    i, j = np.nonzero(cosines >= threshold)
+    a, b, found = ids[left][i], ids[right][j], cosines[i, j]
+    if rows["first"].iat[0] == rows["second"].iat[0]:  # a block with itself has each pair twice
+        once = a < b
+        a, b, found = a[once], b[once], found[once]
+    return np.minimum(a, b), np.maximum(a, b), found
+
+
+def similar_pairs(features: DataFrame, threshold: float = 0.9, groups: DataFrame | None = None) -> DataFrame:
+    """All unordered pairs with cosine >= ``threshold``: ``job_id_a < job_id_b, cosine``.
+
+    With ``groups`` (``job_id``, ``group``: string, not null), only pairs within a group.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("job_id_a", "job_id_b", "cosine"), _matches(rows, threshold), strict=True)))
+
+    pairs = _block_pairs(unit_vectors(features), groups).groupBy("group", "first", "second")
+    return pairs.applyInPandas(compare, "job_id_a long, job_id_b long, cosine double")
+
+
+def postings_with_partner(features: DataFrame, threshold: float, groups: DataFrame | None = None) -> DataFrame:
+    """``job_id`` of each posting that is in some pair of ``similar_pairs``.
+
+    Tasks return postings, not pairs, so thousands of copies of a text cost no more than
+    their comparison.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b, _ = _matches(rows, threshold)
+        return pd.DataFrame({"job_id": np.union1d(a, b)})
+
+    pairs = _block_pairs(unit_vectors(features), groups).groupBy("group", "first", "second")
+    return pairs.applyInPandas(compare, "job_id long").distinct()
 
 
 def _hyperplane_signs(spark, bands: int, bits: int, num_buckets: int, seed: int) -> DataFrame:

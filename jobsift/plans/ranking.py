@@ -167,6 +167,24 @@ def similar_posting_pairs(spark: SparkSession, data_dir: str, as_of=None, thresh
     return SIM.similar_pairs(_candidate_features(spark, data_dir, as_of), threshold)
 
 
+def company_repost_rates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Per company, the share of its postings whose text it also used for another posting.
+
+    Companies that repost a lot make their number of openings look larger than it is. All
+    history counts. Postings without a company form one group.
+    """
+    postings = reuse(P.dedup_postings(tables.sightings(spark, data_dir)))
+    features, _ = FT.featurize(postings)
+    company = F.coalesce(F.concat(F.lit("="), "company"), F.lit(""))
+    reposted = SIM.postings_with_partner(features, threshold, postings.select("job_id", company.alias("group")))
+    flagged = postings.select("job_id", "company").join(reposted.withColumn("_reposted", F.lit(1)), "job_id", "left")
+    return flagged.groupBy("company").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count("_reposted").alias("reposted"),
+        (F.count("_reposted") / F.count(F.lit(1))).alias("share"),
+    )
+
+
 def approx_similar_postings(spark: SparkSession, data_dir: str, as_of=None, threshold: float = 0.9) -> DataFrame:
     """Near-identical ranked postings found by sign hashing, verified exactly."""
     return SIM.approx_similar_pairs(_candidate_features(spark, data_dir, as_of), threshold)

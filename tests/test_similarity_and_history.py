@@ -53,6 +53,37 @@ def test_exact_pairs_equal_brute_force(spark):
         assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
+def test_pairs_within_groups_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(SIM, "BLOCK_VECTORS", 7)
+    feats, vectors = random_features(spark, n=150, seed=8)
+    group = lambda j: "big" if j % 10 < 6 else f"g{j % 10}"  # splits some of the planted pairs
+    groups = spark.createDataFrame([(j, group(j)) for j in vectors], "job_id long, group string")
+    expected = {p for p in brute_pairs(vectors, 0.7) if group(p[0]) == group(p[1])}
+    got = [(r["job_id_a"], r["job_id_b"]) for r in SIM.similar_pairs(feats, 0.7, groups).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 10
+    partners = [r[0] for r in SIM.postings_with_partner(feats, 0.7, groups).collect()]
+    assert sorted(partners) == sorted({j for p in expected for j in p})
+
+
+def test_company_repost_rates(spark, sf0001):
+    rates = {r.company: (r.postings, r.reposted, r.share) for r in ranking.company_repost_rates(spark, sf0001).collect()}
+    postings = P.dedup_postings(tables.sightings(spark, sf0001))
+    company = {r.job_id: r.company for r in postings.select("job_id", "company").collect()}
+    features = ranking.FT.featurize(postings)[0].collect()
+    vectors = {}
+    for r in features:
+        vectors.setdefault(r.job_id, np.zeros(350))[r.bucket] = r.weight
+    ids = [j for j, v in vectors.items() if v.any()]
+    units = np.array([vectors[j] / np.linalg.norm(vectors[j]) for j in ids])
+    near = units @ units.T >= 0.9
+    reposted = {ids[i] for i in range(len(ids)) if any(near[i, k] and k != i and company[ids[i]] == company[ids[k]] for k in range(len(ids)))}
+    expected = {}
+    for j, c in company.items():
+        n, m, _ = expected.get(c, (0, 0, 0))
+        expected[c] = (n + 1, m + (j in reposted), (m + (j in reposted)) / (n + 1))
+    assert rates == expected and reposted
+
+
 def test_approx_pairs_are_exact_and_recall_most(spark):
     feats, vectors = random_features(spark, n=200, seed=5)
     expected = brute_pairs(vectors, 0.9)
