@@ -70,10 +70,9 @@ def replay_ingest_window(
     return X.ingest_window(pages, start, end)[0]
 
 
-def recover_missing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records found in stored pages whose (title, company, link, date) never reached the log."""
-    records, _ = X.ingest(tables.raw_pages(spark, data_dir))
-    log = tables.sightings(spark, data_dir).select("title", "company", "link", "date")
+def missing_records(records: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Ingested records whose (title, company, link, date) the log lacks; a null matches nothing."""
+    log = sightings.select("title", "company", "link", "date")
     cand = records.withColumn("_date_text", F.date_format("date", "yyyy-MM-dd"))
     cond = (
         (cand["title"] == log["title"])
@@ -84,6 +83,12 @@ def recover_missing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cand.join(log, cond, "left_anti").drop("_date_text")
 
 
+def recover_missing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records found in stored pages whose (title, company, link, date) never reached the log."""
+    records, _ = X.ingest(tables.raw_pages(spark, data_dir))
+    return missing_records(records, tables.sightings(spark, data_dir))
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search and UTC fetch day: listing pages, failures, cards and posting pages."""
     pages = tables.raw_pages(spark, data_dir)

@@ -15,6 +15,7 @@ instead of recomputing them, which also cuts lineage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,29 +61,40 @@ def daily_refresh(
     def path(name: str) -> str:
         return os.path.join(out, name)
 
-    sightings = tables.sightings(spark, data_dir)
-    as_of_c = date_param(as_of, P.latest_valid_date(sightings))
-
-    sinks.replace_dataset(P.dedup_postings(sightings), path("postings"))
-    postings = spark.read.parquet(path("postings"))
-
-    sinks.replace_dataset(FT.term_counts(postings), path("term_counts"))
-    tf = spark.read.parquet(path("term_counts"))
-    sinks.replace_dataset(FT.fit_idf(tf, FT.posting_count(postings)), path("idf"))
-    idf = spark.read.parquet(path("idf"))
-    sinks.replace_dataset(FT.apply_idf(tf, idf), path("features"))
-    features = spark.read.parquet(path("features"))
-
-    pop = T.population(postings.select("job_id", "title", "state", "date"))
-    sinks.replace_dataset(T.ewma(T.daily_counts_long(pop, "region", REGIONS)), path("region_trends"))
-    sinks.replace_dataset(T.ewma(T.daily_counts_long(pop, "title_class", TITLE_CLASSES)), path("title_class_trends"))
-
-    matches = S.confirmed_matches(postings, tables.exemplars(spark, data_dir))
-    candidates = R.ranking_candidates(postings, as_of_c)
-    scores = S.mean_scores(candidates, features, matches)
-    ranked = R.rank_within_regions(candidates.join(scores, "job_id")).select(*R.RANKED_COLUMNS)
-    sinks.replace_dataset(ranked, path("ranked"))
-    ranked = spark.read.parquet(path("ranked"))
+    def write(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        sinks.replace_dataset(make(), path(name))
+        return spark.read.parquet(path(name))
 
+    sightings = tables.sightings(spark, data_dir)
+    ranked = refresh_tables(sightings, tables.exemplars(spark, data_dir), as_of, write)
     RP.write_reports(RP.report_lines(ranked, base_url, F.current_timestamp()), path("reports"))
     return ranked
+
+
+def refresh_tables(
+    sightings: DataFrame, exemplars: DataFrame, as_of, write: Callable[[str, Callable[[], DataFrame]], DataFrame]
+) -> DataFrame:
+    """Build all tables of the daily run and return the ranked lists.
+
+    ``write`` stores the table that a function makes under a name, and returns it as stored.
+    """
+    postings = write("postings", lambda: P.dedup_postings(sightings))
+    matches = S.confirmed_matches(postings, exemplars)
+    tf = write("term_counts", lambda: FT.term_counts(postings))
+    idf = write("idf", lambda: FT.fit_idf(tf, FT.posting_count(postings)))
+    features = write("features", lambda: FT.apply_idf(tf, idf))
+
+    def trend(series: str, names) -> DataFrame:
+        pop = T.population(postings.select("job_id", "title", "state", "date"))
+        return T.ewma(T.daily_counts_long(pop, series, names))
+
+    write("region_trends", lambda: trend("region", REGIONS))
+    write("title_class_trends", lambda: trend("title_class", TITLE_CLASSES))
+
+    def ranked() -> DataFrame:
+        day = date_param(as_of, P.latest_valid_date(sightings))
+        candidates = R.ranking_candidates(postings, day)
+        scores = S.mean_scores(candidates, features, matches)
+        return R.rank_within_regions(candidates.join(scores, "job_id")).select(*R.RANKED_COLUMNS)
+
+    return write("ranked", ranked)
