@@ -12,7 +12,7 @@ after a failure leaves the same state as one clean run.
 * ``daily_counts_stream``: running per-date counts of distinct records and of
   distinct (title, company) pairs; late records update their date's counts.
 * ``postings_stream``: the postings table kept equal to a full rebuild, one
-  batch at a time (see ``jobsift.operators.upsert``).
+  batch at a time.
 * ``page_ingest_stream``: stored pages -> sighting records, each when its day has ended.
 """
 
@@ -23,14 +23,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import upsert as U
-from jobsift.operators.postings import POSTING_KEY, dedup_postings, valid_sightings
+from jobsift.operators.postings import valid_sightings
 from jobsift.sources import tables
 from jobsift.sources.sighting_log import parse_lines
 from jobsift.sources.sinks import read_if_exists, replace_partitions
 from jobsift.streaming.pages import SETTLED, settled_cards
-
-SIGHTING_STATE = "record_id bigint, delivered_at timestamp, title string, company string, location string, link string, date date, text string"
+from jobsift.streaming.postings import add_batch, read_postings
 
 
 def _source(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
@@ -123,13 +121,6 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "counts")).select("date", "records", "postings")
 
 
-def _latest_version(df: DataFrame | None, before: int) -> DataFrame | None:
-    if df is None:
-        return None
-    last = df.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    return None if last is None else df.where(F.col("version") == last).drop("version")
-
-
 def postings_stream(
     spark: SparkSession,
     source: str,
@@ -138,42 +129,13 @@ def postings_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream that keeps ``out/postings`` equal to a full rebuild.
+    """Start the stream that merges sightings into the postings under ``out``; returns the running query.
 
-    Each batch writes version ``batch_id`` of the postings and of the merged
-    sightings (its state); ``read_postings`` returns the newest version.
+    ``read_postings`` reads the table; see ``jobsift.streaming.postings``.
     """
-    postings_path = os.path.join(out, "postings")
-    state_path = os.path.join(out, "sightings")
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        state = _latest_version(read_if_exists(session, state_path), batch_id)
-        postings = _latest_version(read_if_exists(session, postings_path), batch_id)
-        if state is None:
-            state = session.createDataFrame([], SIGHTING_STATE)
-            postings = session.createDataFrame([], dedup_postings(batch).schema)
-        fresh = valid_sightings(batch).join(state.select("record_id"), "record_id", "left_anti")
-        fresh = fresh.select(*state.columns)
-        new_state = state.unionByName(fresh)
-        if U.ordering_holds(state, fresh):
-            merged = U.merge(postings, state, fresh)
-        else:
-            merged = dedup_postings(new_state)
-        version = F.lit(batch_id).cast("bigint").alias("version")
-        replace_partitions(new_state.select("*", version), state_path, ["version"])
-        replace_partitions(merged.select("*", version), postings_path, ["version"])
-
     stream = _source(spark, source, tables.SIGHTINGS_SCHEMA, max_files)
-    return _trigger(
-        stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
-    ).start()
-
-
-def read_postings(spark: SparkSession, out: str) -> DataFrame:
-    table = spark.read.parquet(os.path.join(out, "postings"))
-    last = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == last).drop("version")
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: add_batch(batch, out, batch_id + 1))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def page_ingest_stream(
@@ -217,5 +179,4 @@ __all__ = [
     "page_ingest_stream",
     "read_page_records",
     "read_page_rejects",
-    "POSTING_KEY",
 ]
