@@ -10,6 +10,7 @@ from jobsift.operators import dimensions as D
 from jobsift.operators import postings as P
 from jobsift.plans.common import date_param
 from jobsift.sources import tables
+from jobsift.sources.runs import Run
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,23 @@ def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.company_dimension(P.postings_without_ids(tables.sightings(spark, data_dir)))
+
+
+def normalize_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the postings into linked tables for ad hoc queries, and return the central one.
+
+    Writes titles, companies, locations and postings under ``output_dir`` (by default in
+    the warehouse). They change together: ``jobsift.sources.runs.read_current`` gives the
+    tables of the last run in which every key was found in its own table.
+    """
+    run = Run(spark, output_dir or f"{spark.conf.get('spark.sql.warehouse.dir')}/jobsift/normalized", settings=data_dir)
+    whole = run.write("wide_postings", lambda: dedup_postings(spark, data_dir))
+    titles = run.write("titles", lambda: D.title_dimension(whole))
+    companies = run.write("companies", lambda: D.company_dimension(whole))
+    locations = run.write("locations", lambda: D.location_dimension(whole))
+    linked = run.write("postings", lambda: D.link_dimensions(whole, titles, companies, locations))
+    lost = D.unresolved_keys(linked, {"title_id": titles, "company_id": companies, "location_id": locations})
+    if lost:
+        raise ValueError(f"postings with a key that is missing or repeated in its table: {lost}")
+    run.finish()
+    return linked

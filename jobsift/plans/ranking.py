@@ -9,21 +9,24 @@ postings and are not excluded from the lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.titles import classify_title
 from jobsift.operators import backfill as BF
+from jobsift.operators import boilerplate as BP
 from jobsift.operators import features as FT
 from jobsift.operators import postings as P
 from jobsift.operators import ranking as R
 from jobsift.operators import scoring as S
 from jobsift.operators import similarity as SIM
+from jobsift.operators import terms as TM
 from jobsift.plans.common import BOARD_URL, date_param
 from jobsift.session import reuse
 from jobsift.sources import tables
+from jobsift.sources.sinks import replace_dataset
 
 
 @dataclass
@@ -167,6 +170,37 @@ def similar_posting_pairs(spark: SparkSession, data_dir: str, as_of=None, thresh
     return SIM.similar_pairs(_candidate_features(spark, data_dir, as_of), threshold)
 
 
+def shared_sentences(spark: SparkSession, data_dir: str, min_companies: int = 5) -> DataFrame:
+    """Sentences that postings of at least ``min_companies`` companies have in common."""
+    return BP.shared_sentences(P.dedup_postings(tables.sightings(spark, data_dir)), min_companies)
+
+
+def rescore_without_boilerplate(
+    spark: SparkSession, data_dir: str, as_of=None, min_companies: int = 5, sentences_path: str | None = None
+) -> DataFrame:
+    """The ranked postings' scores with and without sentences that many companies share.
+
+    The sentences leave all texts, those of the exemplars included, before the features are
+    fitted anew. They are written to ``sentences_path`` (by default in the warehouse).
+    """
+    inputs = _inputs(spark, data_dir, as_of)
+    path = sentences_path or f"{spark.conf.get('spark.sql.warehouse.dir')}/jobsift/shared_sentences"
+    replace_dataset(BP.shared_sentences(inputs.postings, min_companies), path)
+    clean = reuse(BP.without_sentences(inputs.postings, spark.read.parquet(path)))
+    counts = reuse(FT.term_counts(clean))
+    cleaned = replace(inputs, postings=clean, counts=counts, idf=FT.fit_idf(counts, FT.posting_count(clean)))
+    scores = ranked_lists(cleaned).select("job_id", F.col("score").alias("clean_score"))
+    ranked = ranked_lists(inputs).select("region", "job_id", "score")
+    return ranked.join(scores, "job_id").join(clean.select("job_id", "removed"), "job_id").select("region", "job_id", "score", "clean_score", "removed")
+
+
+def title_class_terms(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """The ``n`` words that set each class of data roles apart, which show the skills it asks for."""
+    relevant = R.relevant(P.dedup_postings(tables.sightings(spark, data_dir)))
+    texts = FT.with_terms(relevant.select("title", "text")).select(classify_title(F.col("title")).alias("title_class"), "tokens")
+    return TM.class_terms(reuse(texts), n)
+
+
 def company_repost_rates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Per company, the share of its postings whose text it also used for another posting.
 
