@@ -8,10 +8,8 @@ date gets 0 there, and dates with no posting at all are skipped, not filled.
 
 Smoothing is the exponentially weighted mean with span s (decay
 ``d = 1 - 2 / (s + 1)``, 0.75 for s = 7) over a series' rows in date order:
-``y_t = sum_i d^i x_(t-i) / sum_i d^i``. It is computed by folding a bounded
-window of the most recent rows (Horner's rule); weights beyond the window are
-below 1e-17 relative, so the result equals the unbounded sum to double
-precision, and the fold never overflows however long the series.
+``y_t = sum_i d^i x_(t-i) / sum_i d^i``. It is computed by folding all rows up to
+each day (Horner's rule), which can't overflow. A series has one row per day.
 
 The heavy step is the per-(date, series) count, a partial aggregate; the
 series tables hold (series x observed dates) rows.

@@ -20,7 +20,7 @@ from jobsift.operators.numbering import add_quantile_slices, number_by_segments
 from jobsift.plans.common import BOARD_URL
 from jobsift.plans.pages import missing_records
 from jobsift.plans.refresh import default_output_dir, refresh_tables
-from jobsift.session import reuse
+from jobsift.session import intermediates, reuse
 from jobsift.sources import tables
 from jobsift.sources.runs import Run, read_all
 
@@ -68,12 +68,13 @@ def crawl_to_region_lists(
         return tables.sightings(spark, data_dir).unionByName(read_all(spark, out, "log", schema))
 
     def add_records() -> None:
-        outcomes = reuse(X.card_outcomes(pages))
-        rejects = outcomes.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
-        run.write("rejected_cards", lambda: rejects)
-        before = log()
-        missing = reuse(missing_records(X.sightings_from_outcomes(pages, outcomes), before))
-        new_log_records(missing, before).write.mode("overwrite").json(run.path("log"))
+        with intermediates():
+            outcomes = reuse(X.card_outcomes(pages))
+            rejects = outcomes.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
+            run.write("rejected_cards", lambda: rejects)
+            before = log()
+            missing = reuse(missing_records(X.sightings_from_outcomes(pages, outcomes), before))
+            new_log_records(missing, before).write.mode("overwrite").json(run.path("log"))
 
     run.do("log", add_records)
     ranked = refresh_tables(log(), tables.exemplars(spark, data_dir), as_of, run.write)
