@@ -5,6 +5,9 @@ fixed groups are its point. Two sets share at most the sum of the smaller coordi
 which bounds their similarity; an R-tree over the points passes by whole boxes that
 the bound rules out. Surviving pairs are compared exactly.
 
+What the tree finds is checked against a bitmap of each set before it leaves the task: an
+n-gram whose bit the other set lacks is not in that set, which bounds the overlap again.
+
 Counts alone tell large sets apart badly, so points are first dealt into smaller
 trees: sets that may differ in at most d n-grams are cut into more than d groups, so
 similar sets have an equal group, whose content is their common key. No pair is lost.
@@ -30,6 +33,7 @@ from jobsift.llm.words import blocks, first_distinct, join_hashes, mix, ngrams,
 from jobsift.session import reuse
 
 DIMENSIONS = 64
+BITMAP_BITS = 2048
 BROADCAST_IDS = 4_000_000  # most identifiers that are broadcast to pick texts; more are joined by a shuffle
 TREE_ROWS = 5000  # most points that one task indexes for a key
 LEAF = 16
@@ -143,8 +147,15 @@ class RTree:
         return q[keep], self.order[box[keep]]
 
 
+def _bitmaps(row: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
+    """A bit for each n-gram of each set, at a place that follows from its hash; sets can share places."""
+    bits = np.zeros((count, BITMAP_BITS), dtype=bool)
+    bits[row, (mix(value) % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1)
+
+
 def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Set size, set hash, point and least number of shared keys of every text."""
+    """Set size, set hash, point, least number of shared keys and bitmap of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +172,13 @@ def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
                         pa.array(_set_hashes(row, value, count).view(np.int64)),
                         pa.ListArray.from_arrays(np.arange(0, count * DIMENSIONS + 1, DIMENSIONS, dtype=np.int32), pa.array(points)),
                         pa.array(_keys(row, value, sizes, percent)[2], pa.int64()),
+                        pa.array([b.tobytes() for b in _bitmaps(row, value, count)], pa.binary()),
                     ],
-                    ["_id", "size", "node", "point", "least"],
+                    ["_id", "size", "node", "point", "least", "bits"],
                 )
 
     kind = docs.schema["_id"].dataType.simpleString()
-    return docs.select("_id", "_text").mapInArrow(run, f"_id {kind}, size long, node long, point array<int>, least long")
+    return docs.select("_id", "_text").mapInArrow(run, f"_id {kind}, size long, node long, point array<int>, least long, bits binary")
 
 
 def _shared_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -283,7 +295,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _search(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a key that the points allow and that are in different components.
+    """Pairs within a key that the points and bitmaps allow and that are in different components.
 
     ``members`` has ``key``, ``node`` and ``component``; ``points`` has each node's point.
     The sets outside a key's first component are the queries. A key with many sets is indexed in slices,
@@ -294,7 +306,7 @@ def _search(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     own = F.pmod("node", "_slices").cast("int")
     outside = F.col("component") != F.col("_first")
     dealt = rows.withColumn("_slice", F.explode(F.when(outside, F.sequence(F.lit(0), F.col("_slices") - 1)).otherwise(F.array(own))))
-    dealt = dealt.select("key", "_slice", "node", "component", "point", "least", outside.alias("asks"), (F.col("_slice") == own).alias("indexed"))
+    dealt = dealt.select("key", "_slice", "node", "component", "point", "least", "bits", outside.alias("asks"), (F.col("_slice") == own).alias("indexed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -317,12 +329,19 @@ def _group_starts(table: pa.Table) -> np.ndarray:
     return np.append(0, np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1)
 
 
+def _missing(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """At least so many n-grams of each set in ``own`` are not in the one beside it."""
+    return np.bitwise_count(own & ~other).sum(axis=1, dtype=np.int64)
+
+
 def _pairs_in(table: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
         return
     node, component, least = (table[c].to_numpy() for c in ("node", "component", "least"))
     asks, indexed = (table[c].to_numpy().astype(bool) for c in ("asks", "indexed"))
     points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+    sizes = points.sum(axis=1)
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         queries, base = start + np.flatnonzero(asks[start:end]), start + np.flatnonzero(indexed[start:end])
         if not len(queries) or not len(base):
@@ -335,6 +354,9 @@ def _pairs_in(table: pa.Table, cuts: np.ndarray, percent: int) -> Iterator[pa.Re
             # Of two sets that both ask, the smaller finds the pair.
             keep = (component[a] != component[b]) & (~asks[b] | (node[a] < node[b]))
             a, b = a[keep], b[keep]
+            shared = np.minimum(sizes[a] - _missing(bits[a], bits[b]), sizes[b] - _missing(bits[b], bits[a]))
+            keep = shared * (100 + percent) >= percent * (sizes[a] + sizes[b])
+            a, b = a[keep], b[keep]
             if len(a):
                 columns = np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), np.maximum(least[a], least[b])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "least"])
@@ -361,7 +383,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stars = members.join(centres.select("key", "centre.node").withColumnRenamed("node", "centre"), "key").filter("node != centre")
     stars = stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     # Copies are made one before the join, so that they do not all meet in one task.
-    distinct = described.filter("size > 0").select("node", "size", "point", "least").dropDuplicates(["node"])
+    distinct = described.filter("size > 0").select("node", "size", "point", "least", "bits").dropDuplicates(["node"])
     points = reuse(distinct.join(weights, "node", "left_semi"))
     pairs = reuse(_allowed(stars, points, percent))
     links = reuse(_verified(pairs, _sets_of(pairs, nodes, texts, n), percent))
