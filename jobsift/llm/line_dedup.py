@@ -1,14 +1,16 @@
-"""Repeated runs of lines, found by prefix doubling, and their removal.
-
-Every line gets an identifier (a hash of its text). The windows of 1, 2, 4, 8, ...
-lines are named by joining the names of their halves, and the windows that share a
-name are the suffixes with a common prefix of that length: an interval of the suffix
-array over line identifiers. Only repeated windows go on to the next length, so the
-work shrinks quickly and ends at the longest repeated run.
-
-Within one length, neighbouring windows whose earliest copies are neighbours too make
-one maximal run. Later copies of runs are deleted; the earliest copy of a line always
-stays, because no window over it has an earlier copy.
+"""Repeated runs of lines, found in a suffix array over lines, and their removal.
+
+Suffixes (a document from some line on) are sorted by prefix doubling: the order by the
+first 1, 2, 4, ... lines follows from the places that both halves have in the order
+before. Suffixes with a common prefix are an interval of this order. A run of lines is
+a copy if its interval holds an earlier suffix.
+
+The order is refined only as deep as it decides what goes. Let a run be *short* if it has
+``min_words`` words, but not without its first line or not without its last one. Every
+line of a repeated run with enough words lies in a short run inside it, which repeats
+too. So the intervals of short runs reveal all copied lines, and copies side by side from
+one source join into maximal runs. A short run has at most ``min_words`` lines, so the
+number of doublings does not grow with the documents.
 """
 
 from __future__ import annotations
@@ -21,93 +23,121 @@ from pyspark.sql import functions as F
 from jobsift.session import reuse
 
 MIN_WORDS = 4  # shorter runs ("Read more.") also repeat by chance
+_BREAK = r"\n(?=[^\S\n]*+\S)"  # before a line with words: blank lines belong to the line above
+_SPACE = " \t\n\x0b\f\r"
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("_doc"), F.col(text_col).alias("_text"))
+def _document(id_col: str, text_col: str):
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("_doc")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: document, position, name, and the number of words before and after it."""
-    counted = docs.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_at", "_line")).select(
-        "_doc", "_at", F.xxhash64(F.trim("_line")).alias("_name"), F.size(F.filter(F.split("_line", r"\s+"), lambda w: w != "")).alias("_n")
-    )
-    so_far = Window.partitionBy("_doc").orderBy("_at")
-    # Rows that repeat a document whole would count its lines twice.
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per line with words: document, place, digest (128 bits, so that no two lines share one) and number of words."""
+    split = docs.select(_document(id_col, text_col), F.posexplode(F.split(text_col, _BREAK)).alias("_at", "_line"))
+    line = F.btrim("_line", F.lit(_SPACE))
+    return split.filter(line != "").select("_doc", "_at", F.unhex(F.md5(line)).alias("_name"), F.size(F.split(line, r"\s+")).alias("_n"))
+
+
+def _ranked(prefixes: DataFrame, *keys: str) -> DataFrame:
+    """Replace the keys of prefixes that occur again by their place in the order; others have no copy and go."""
+    order = prefixes.groupBy(*keys).count().filter("count > 1").drop("count").orderBy(*keys)
+    places = reuse(order.withColumn("_rank", F.monotonically_increasing_id()))
+    return prefixes.join(places, list(keys)).drop(*keys)
+
+
+def _short_runs(prefixes: DataFrame, length: int, min_words: int) -> DataFrame:
+    """Short runs of ``length`` to twice as many lines, each named by the ranks of its first and last ``length`` lines."""
+    here = Window.partitionBy("_doc").orderBy("_at").rangeBetween(0, min(length - 1, min_words - length))
+    ends = F.collect_list(F.struct("_at", "_rank", "_last_before", "_after")).over(here)
+    words = F.col("_end._after") - F.col("_before")
+    without_last, without_first = F.col("_end._last_before") - F.col("_before"), F.col("_end._after") - F.col("_first_after")
     return (
-        counted.dropDuplicates(["_doc", "_at"])
-        .withColumn("_after", F.sum("_n").over(so_far))
-        .select("_doc", "_at", "_name", (F.col("_after") - F.col("_n")).alias("_before"), "_after")
+        prefixes.withColumn("_ends", ends)
+        .withColumn("_end", F.explode("_ends"))
+        .filter((words >= min_words) & (F.least(without_last, without_first) < min_words))
+        .select("_doc", "_at", (F.col("_end._at") + length - 1).alias("_last"), "_rank", F.col("_end._rank").alias("_end_rank"))
+        .withColumn("_length", F.col("_last") - F.col("_at"))
     )
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines that also stand earlier in the table (by identifier, then position).
-
-    Columns: ``_doc`` (identifier and text hash), ``first_line``, ``last_line``,
-    ``source_id`` and ``source_line`` of the earliest copy. Runs of different lengths
-    may overlap. Runs of fewer than ``min_words`` words are left out.
-    """
-    windows = _lines(_keyed(docs, id_col, text_col))
-    length, found = 1, []
-    while True:
-        windows = reuse(windows)
-        sources = reuse(
-            windows.groupBy("_name")
-            .agg(F.min(F.struct("_doc", "_at")).alias("_source"), F.count(F.lit(1)).alias("_copies"))
-            .filter("_copies > 1")
-            .drop("_copies")
-        )
-        if sources.isEmpty():
-            break
-        repeated = reuse(windows.join(sources, "_name"))
-        found.append(_runs(repeated, length, min_words))
-        ahead = Window.partitionBy("_doc").orderBy("_at").rangeBetween(length, length)
-        windows = (
-            repeated.withColumn("_next", F.first(F.struct("_name", "_after")).over(ahead))
-            .filter("_next is not null")
-            .select("_doc", "_at", F.xxhash64("_name", "_next._name").alias("_name"), "_before", F.col("_next._after").alias("_after"))
+def _copies(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """Short runs that also stand earlier: document, first and last place, and the earliest copy's document and place."""
+    # Rows that repeat a document whole would count its lines twice.
+    repeated = _ranked(reuse(_lines(docs, id_col, text_col)), "_name").dropDuplicates(["_doc", "_at"])
+    in_order = Window.partitionBy("_doc").orderBy("_at")
+    after = F.sum("_n").over(in_order)
+    prefixes = repeated.withColumn("_after", after).withColumn("_before", F.col("_after") - F.col("_n"))
+    prefixes = reuse(prefixes.select("_doc", "_at", "_rank", "_before", "_after", F.col("_after").alias("_first_after"), F.col("_before").alias("_last_before")))
+    length, found = 1, [_short_runs(prefixes, 1, min_words)]
+    while 2 * length <= min_words:
+        ahead = F.first(F.struct("_rank", "_last_before", "_after")).over(in_order.rangeBetween(length, length))
+        doubled = (
+            prefixes.withColumn("_half", ahead)
+            .filter("_half is not null")
+            .select("_doc", "_at", F.col("_rank").alias("_first"), F.col("_half._rank").alias("_next"), "_before", "_first_after", "_half._last_before", "_half._after")
+            # Only short runs and their parts matter.
+            .filter(F.least(F.col("_last_before") - F.col("_before"), F.col("_after") - F.col("_first_after")) < min_words)
         )
+        prefixes = reuse(_ranked(reuse(doubled), "_first", "_next"))
         length *= 2
-    if not found:
-        return _runs(windows.withColumn("_source", F.struct("_doc", "_at")), 1, min_words)
-    return reduce(DataFrame.unionByName, found)
+        found.append(_short_runs(prefixes, length, min_words))
+    runs = reuse(reduce(DataFrame.unionByName, found))
+    name = ["_length", "_rank", "_end_rank"]
+    intervals = runs.groupBy(*name).agg(F.min(F.struct("_doc", "_at")).alias("_source"), F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    return runs.join(intervals, name).filter(F.struct("_doc", "_at") != F.col("_source")).select("_doc", "_at", "_last", "_source")
+
 
+def _joined(runs: DataFrame, *keys: str) -> DataFrame:
+    """Number the stretches that runs (``_at`` to ``_last``) make where they overlap or touch."""
+    in_order = Window.partitionBy(*keys).orderBy("_at", "_last")
+    reached = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.withColumn("_new", F.when(F.col("_at") <= reached + 1, 0).otherwise(1)).withColumn("_part", F.sum("_new").over(in_order))
 
-def _runs(repeated: DataFrame, length: int, min_words: int) -> DataFrame:
-    """Join windows of ``length`` lines into maximal runs copied from one earlier place."""
-    later = repeated.filter(F.struct("_doc", "_at") != F.col("_source")).withColumn("_shift", F.col("_source._at") - F.col("_at"))
-    copied = Window.partitionBy("_doc", "_source._doc", "_shift").orderBy("_at")
+
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Maximal runs of lines that also stand earlier in the table (by identifier, then place).
+
+    Columns: ``_doc`` (identifier and text hash), ``_at`` and ``_last`` (places of the
+    first and last line, blank lines not counted but for those that open a text, which
+    count as one), ``source_id`` and ``source_at`` of the copied place. Runs from
+    different sources may overlap. Runs of fewer than ``min_words`` words are left out.
+    """
+    copies = _copies(docs, id_col, text_col, min_words).select("_doc", "_at", "_last", F.col("_source._doc").alias("_from"), F.col("_source._at").alias("source_at"))
+    key = ["_doc", "_from", "_shift"]
     return (
-        later.withColumn("_island", F.col("_at") - F.row_number().over(copied))
-        .groupBy("_doc", F.col("_source._doc").alias("_from"), "_shift", "_island")
-        .agg(F.min("_at").alias("first_line"), (F.max("_at") + length - 1).alias("last_line"), (F.max("_after") - F.min("_before")).alias("_words"))
-        .filter(F.col("_words") >= min_words)
-        .select("_doc", "first_line", "last_line", F.col("_from.id").alias("source_id"), (F.col("first_line") + F.col("_shift")).alias("source_line"))
+        _joined(copies.withColumn("_shift", F.col("source_at") - F.col("_at")), *key)
+        .groupBy(*key, "_part")
+        .agg(F.min("_at").alias("_at"), F.max("_last").alias("_last"), F.min("source_at").alias("source_at"))
+        .select("_doc", "_at", "_last", F.col("_from.id").alias("source_id"), "source_at")
     )
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int = MIN_WORDS,
+    lines_col: str = "lines",
+    removed_col: str = "removed_lines",
+) -> DataFrame:
     """Documents without the later copies of repeated runs of lines.
 
-    Returns all input rows and columns with the new text, plus ``lines`` and
-    ``removed_lines`` (0 for null and empty texts, which stay as they are). Line
-    breaks are newlines. A document whose lines are all copies becomes empty. Rows
+    Returns all input rows and columns with the new text, plus the number of lines
+    before and of removed lines (0 for null and empty texts, which stay as they are);
+    columns of these names are replaced. Lines end with newlines and are compared without
+    the white space around them. Blank lines go with the line above. A document whose
+    lines are all copies becomes empty. A null identifier comes before all others; rows
     that repeat both identifier and text count as one document and get the same text.
+    An empty table gives an empty result.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    # Merge overlapping runs, so that the kept stretches between them can be cut out.
-    before = Window.partitionBy("_doc").orderBy("first_line", "last_line").rowsBetween(Window.unboundedPreceding, -1)
-    in_order = Window.partitionBy("_doc").orderBy("first_line", "last_line")
     merged = (
-        runs.withColumn("_new", (F.col("first_line") > F.coalesce(F.max("last_line").over(before), F.lit(-2)) + 1).cast("int"))
-        .withColumn("_part", F.sum("_new").over(in_order))
+        _joined(repeated_runs(docs, id_col, text_col, min_words).select("_doc", "_at", "_last"), "_doc")
         .groupBy("_doc", "_part")
-        .agg(F.min("first_line").alias("first"), F.max("last_line").alias("last"))
+        .agg(F.min("_at").alias("first"), F.max("_last").alias("last"))
         .groupBy("_doc")
         .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("_cuts"))
     )
-    keyed = docs.withColumn("_doc", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
+    keyed = docs.withColumn("_doc", _document(id_col, text_col))
     lines, cuts = F.col("_lines"), F.col("_cuts")
     # Stretch i lies between cut i - 1 and cut i.
     stretches = F.transform(
@@ -118,13 +148,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         ),
     )
     kept = F.flatten(F.transform(stretches, lambda s: F.slice(lines, s["at"] + 1, s["to"] - s["at"])))
-    removed = F.aggregate(cuts, F.lit(0), lambda total, c: total + c["last"] - c["first"] + 1)
-    whole = F.col(text_col)
+    count = lambda text: F.size(F.split(text, "\n"))
     joined = keyed.join(merged, keyed["_doc"].eqNullSafe(merged["_doc"]), "left").drop("_doc")
     return (
-        joined.withColumn("_lines", F.split(whole, "\n"))
-        .withColumn(text_col, F.when(cuts.isNull(), whole).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines", F.coalesce(F.size("_lines"), F.lit(0)))
-        .withColumn("removed_lines", F.when(cuts.isNull(), 0).otherwise(removed))
-        .drop("_lines", "_cuts")
+        joined.withColumn(lines_col, F.when(F.col(text_col).isNull(), 0).otherwise(count(text_col)))
+        .withColumn("_lines", F.when(cuts.isNotNull(), F.split(text_col, _BREAK)))
+        .withColumn("_kept", F.when(cuts.isNotNull(), kept))
+        .withColumn(text_col, F.when(cuts.isNull(), F.col(text_col)).otherwise(F.array_join("_kept", "\n")))
+        .withColumn(removed_col, F.when(cuts.isNull(), 0).otherwise(F.col(lines_col) - F.when(F.size("_kept") == 0, 0).otherwise(count(text_col))))
+        .drop("_lines", "_cuts", "_kept")
     )

@@ -1,8 +1,11 @@
 """Exact duplicates and repeated lines on small tables with odd rows."""
 
 import hashlib
+import random
 import re
 
+import pytest
+
 from jobsift.llm import exact_dedup, line_dedup
 
 
@@ -55,6 +58,40 @@ def test_later_copies_of_runs_go(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).collect() == []
 
 
+def without_copied_runs(texts: dict[int, str], min_words: int) -> dict[int, str]:
+    """Delete every run of lines with enough words that also starts earlier, by trying all runs."""
+    lines = {i: re.split(r"\n(?=[^\S\n]*\S)", t) for i, t in texts.items()}
+    seen, cut = set(), {i: set() for i in lines}
+    for i in sorted(lines):
+        names = [x.strip() for x in lines[i]]
+        for first in range(len(names)):
+            runs = [(tuple(names[first : last + 1]), last) for last in range(first, len(names)) if names[first]]
+            for run, last in runs:
+                if run in seen and len(" ".join(run).split()) >= min_words:
+                    cut[i].update(range(first, last + 1))
+            seen.update(run for run, _ in runs)
+    return {i: "\n".join(x for at, x in enumerate(lines[i]) if at not in cut[i]) for i in lines}
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 7])
+def test_against_all_runs_of_short_lines(spark, min_words):
+    """Few different short lines, so that runs overlap, repeat within a text and have parts in several places."""
+    rng = random.Random(min_words)
+    pieces = ["aa bb", "cc", "dd", "ee ff gg", "", " cc ", "one line with many words here"]
+    texts = {i: "\n".join(rng.choice(pieces) for _ in range(rng.randrange(1, 9))) for i in range(10, 130)}
+    texts |= {1: "aa bb\ncc", 2: "cc\ndd", 3: "aa bb\ncc\ndd", 4: "aa bb\ncc\ndd"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs, min_words=min_words).collect()}
+    assert {i: r.text for i, r in found.items()} == without_copied_runs(texts, min_words)
+    assert min_words != 4 or (found[3].text, found[4].text, found[4].removed_lines) == (texts[3], "", 3)
+
+
+def test_maximal_runs(spark):
+    rows = [(1, f"Opening words.\n{FOOTER}\nend"), (2, f"\nOther words.\n\n{FOOTER}\nend"), (3, "end")]
+    found = line_dedup.repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r._doc.id, r._at, r._last, r.source_id, r.source_at) for r in found] == [(2, 2, 5, 1, 1)]
+
+
 def test_against_a_search_for_every_run(spark, sf0001):
     """Each line that goes has an earlier copy, and no long run with an earlier copy stays."""
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
