@@ -22,7 +22,7 @@ from jobsift.llm.words import NOT_ALPHANUMERIC, blocks, first_distinct, join_has
 
 BITS = 20  # weights are kept in 2^20 places
 SAMPLE_ROWS = 40_000  # most labelled documents to learn from
-SHARES = 2
+SHARE_ROWS = 20_000  # documents that one task learns from
 PASSES = 5
 
 
@@ -41,10 +41,10 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ToxicityModel:
-    """Sparse weights by place, and the bias."""
+    """Sparse weights by place and the bias, averaged over ``models`` tasks."""
 
-    def __init__(self, places: np.ndarray, weights: np.ndarray, bias: float):
-        self.places, self.weights, self.bias = places, weights.astype(np.float32), bias
+    def __init__(self, places: np.ndarray, weights: np.ndarray, bias: float, models: int):
+        self.places, self.weights, self.bias, self.models = places, weights.astype(np.float32), bias, models
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -77,10 +77,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn from the labelled documents; pass only rows to learn from.
 
     At most ``sample_rows`` labelled documents are used, chosen by a hash of the
-    identifier. An identifier with several labels is toxic if any of them is 1; null
+    identifier, and dealt over tasks by ``SHARE_ROWS``. An identifier with several labels is toxic if any of them is 1; null
     labels and identifiers are ignored. Without labelled documents every score is 0.5.
     """
     known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("_label"))
+    shares = max(1, -(-min(known.count(), sample_rows) // SHARE_ROWS))
     chosen = F.broadcast(known.orderBy(F.xxhash64("_id")).limit(sample_rows))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(chosen, "_id")
 
@@ -97,13 +98,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             at = at if len(at) and at[-1] == 1 << BITS else np.append(at, 1 << BITS)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found[at], pa.float64())], ["place", "weight"])
 
-    share = F.pmod(F.xxhash64("_id"), F.lit(SHARES))
-    dealt = texts.withColumn("_share", share).repartition(SHARES, "_share").sortWithinPartitions(F.xxhash64("_id", F.lit(1)))
+    share = F.pmod(F.xxhash64("_id"), F.lit(shares)).cast("int")
+    dealt = texts.repartitionById(shares, share).sortWithinPartitions(F.xxhash64("_id", F.lit(1)))
     found = dealt.mapInArrow(train, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("models")).toArrow()
     places, weights = found["place"].to_numpy(), found["weight"].to_numpy()
     bias = places == 1 << BITS
     models = int(found["models"].to_numpy()[bias].sum()) or 1  # every model has a bias
-    return ToxicityModel(places[~bias], weights[~bias] / models, float(weights[bias].sum()) / models)
+    return ToxicityModel(places[~bias], weights[~bias] / models, float(weights[bias].sum()) / models, models)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
