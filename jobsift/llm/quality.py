@@ -120,9 +120,10 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from the documents that ``labels`` marks 1 and from documents that it lacks.
+    """Learn from the documents that ``labels`` marks 1 and from all documents as unlabelled text.
 
     Pass only rows to learn from. The class prior is the share of 1 among the labels.
+    Unlabelled text stands for the whole mixture, so labelled documents are part of it.
     Of each kind, at most ``sample_rows`` documents are read, chosen by a hash of the
     identifier. An identifier with several labels is good only if all of them are 1;
     null labels and identifiers are ignored. Without good documents every score is 0.5.
@@ -130,8 +131,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("_label"))
     share = known.agg(F.avg("_label")).first()[0]
     good = known.filter("_label = 1").orderBy(F.xxhash64("_id")).limit(sample_rows).select("_id", F.lit(True).alias("_good"))
-    others = docs.select(F.col(id_col).alias("_id")).filter("_id is not null").join(known, "_id", "left_anti")
-    others = others.orderBy(F.xxhash64("_id")).limit(sample_rows).select("_id", F.lit(False).alias("_good"))
+    others = docs.select(F.col(id_col).alias("_id")).filter("_id is not null").distinct()
+    # Another order than that of the good ones, so that the same documents do not lead both.
+    others = others.orderBy(F.xxhash64("_id", F.lit(1))).limit(sample_rows).select("_id", F.lit(False).alias("_good"))
     chosen = F.broadcast(good.unionByName(others))  # at most twice sample_rows
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,26 @@ def test_held_out_documents(spark, sf001, job, label, folds, held_out, least):
     assert ranked_right([(r.score, labels[r.doc_id]) for r in found if r.held_out and r.doc_id in labels]) >= least
 
 
+def test_quality_with_every_document_labelled(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality is not null")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").join(labels.select("doc_id", "quality"), "doc_id")
+    found = quality.score(docs, quality.fit(docs, labels)).select("quality", "score").collect()
+    bad, good = ([r.score for r in found if r.quality == kind] for kind in (0, 1))
+    assert sum(s < 0.3 for s in bad) >= 0.8 * len(bad)
+    assert sum(s >= 0.3 for s in good) >= 0.99 * len(good)
+
+
+def test_toxicity_learned_by_several_tasks(spark, sf001, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    assert toxicity.fit(docs, labels).models == 1
+    monkeypatch.setattr(toxicity, "SHARE_ROWS", labels.filter("toxic is not null").count() // 3 + 1)
+    model = toxicity.fit(docs, labels)
+    known = {r.doc_id: r.toxic for r in labels.collect()}
+    scored = toxicity.score(docs, model).select("doc_id", "score").collect()
+    assert model.models == 3
+    assert ranked_right([(r.score, known[r.doc_id]) for r in scored if known.get(r.doc_id) is not None]) >= 0.85
+
+
 @pytest.mark.parametrize("classifier", [quality, toxicity])
 def test_odd_rows(spark, classifier):
     docs = spark.createDataFrame([(1, "fine words here", 1), (2, None, 1), (2, "", 1), (None, "x " * 50_000, 1)], "doc_id long, text string, score int")
