@@ -84,7 +84,8 @@ def _copies(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> Data
     runs = reuse(reduce(DataFrame.unionByName, found))
     name = ["_length", "_rank", "_end_rank"]
     intervals = runs.groupBy(*name).agg(F.min(F.struct("_doc", "_at")).alias("_source"), F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
-    return runs.join(intervals, name).filter(F.struct("_doc", "_at") != F.col("_source")).select("_doc", "_at", "_last", "_source")
+    # Stored first, so that the join is free to split the rows of a run that very many documents share.
+    return runs.join(reuse(intervals), name).filter(F.struct("_doc", "_at") != F.col("_source")).select("_doc", "_at", "_last", "_source")
 
 
 def _joined(runs: DataFrame, *keys: str) -> DataFrame:

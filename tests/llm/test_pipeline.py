@@ -28,3 +28,10 @@ def test_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
     assert docs.collect() == []
+
+
+def test_line_counts_do_not_replace_columns(spark):
+    line = "One line with enough words"
+    docs = spark.createDataFrame([(1, line, 26, "a", 7), (2, f"{line}\nown", 30, "b", 8)], "doc_id long, text string, n_chars long, lines string, removed_lines int")
+    found = corpus_pipeline.without_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, line, 26, "a", 7), (2, "own", 3, "b", 8)]
