@@ -29,9 +29,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those with no other line go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    left = (F.col("removed_lines") == 0) | (F.trim("text") != "")
+    """Documents without lines that an earlier one has; those with no other line go.
+
+    Null and empty texts stay. Rows that repeat a document are cleaned alike, and all stay.
+    """
+    cleaned = line_dedup.remove_repeated_lines(docs, lines_col="_lines_before", removed_col="_removed_lines")
+    left = (F.col("_removed_lines") == 0) | (F.trim("text") != "")
     return cleaned.filter(left).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
