@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import clean_text
 from jobsift.operators import features as FT
+from jobsift.operators import keywords as K
 from jobsift.operators import postings as P
 from jobsift.session import reuse
 from jobsift.sources import tables
+from jobsift.sources.runs import Run
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,18 @@ def frequent_bigrams(spark: SparkSession, data_dir: str, n: int = 50) -> DataFra
         "df",
         (F.col("df") / FT.posting_count(postings)).alias("share"),
     )
+
+
+def keyword_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index the words of all postings and look up the roles of the configured searches, best matches first.
+
+    The index stays under ``index_dir`` (by default in the warehouse). For further queries,
+    pass its tables ``words`` and ``totals`` (``jobsift.sources.runs.read_current``) to
+    ``jobsift.operators.keywords.search``.
+    """
+    run = Run(spark, index_dir or f"{spark.conf.get('spark.sql.warehouse.dir')}/jobsift/keywords", settings=data_dir)
+    postings = _shared_postings(spark, data_dir)
+    index = run.write("words", lambda: K.word_index(postings))
+    totals = run.write("totals", lambda: K.index_totals(postings, index))
+    run.finish()
+    return K.search(index, totals, tables.searches(spark, data_dir), "role")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.dates import utc_date
+from jobsift.operators import crawl_yield as Y
 from jobsift.operators import extract as X
 from jobsift.operators import search as SR
 from jobsift.plans.common import BOARD_URL
@@ -124,6 +125,16 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search's pages yield per day, to tune search terms."""
+    return Y.search_yield(tables.raw_pages(spark, data_dir), tables.searches(spark, data_dir))
+
+
+def markup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card extraction of each crawl day against the days before, to notice changed page markup."""
+    return Y.markup_drift(tables.raw_pages(spark, data_dir))
+
+
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that cards of two or more searches carried on the same UTC day."""
     pages = tables.raw_pages(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.location import normalize_location
 from jobsift.operators import dimensions as D
 from jobsift.operators import postings as P
+from jobsift.operators import versions as V
 from jobsift.plans.common import date_param
 from jobsift.sources import tables
 from jobsift.sources.runs import Run
@@ -58,6 +59,18 @@ def posting_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.text_changes(tables.sightings(spark, data_dir))
 
 
+def posting_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every link and text that each posting has had, with the days each was current.
+
+    ``jobsift.operators.versions.versions_on`` reads the postings of any past day from the
+    table, which is under ``output_dir`` (by default in the warehouse).
+    """
+    run = Run(spark, output_dir or f"{spark.conf.get('spark.sql.warehouse.dir')}/jobsift/versions", settings=data_dir)
+    written = run.write("posting_versions", lambda: V.posting_versions(tables.sightings(spark, data_dir)))
+    run.finish()
+    return written
+
+
 def stale_postings(spark: SparkSession, data_dir: str, as_of=None, idle_days: int = 7) -> DataFrame:
     """Postings idle for more than ``idle_days`` before ``as_of`` (default: newest crawl date)."""
     s = tables.sightings(spark, data_dir)
