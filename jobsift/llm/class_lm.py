@@ -4,10 +4,12 @@ Words are put into classes by exchange clustering: each word in turn moves to th
 class in which neighbouring classes predict each other best. A text's probability is
 the product of class transitions and of words within their classes, all smoothed.
 
-Only frequent words are clustered one by one. The others share a place with the words
-of the same ending, so that every word has a class. Counts of all words of the
-training documents are kept as a table; frequent ones are broadcast, and a document's
-rare words are joined with the table.
+The most frequent words are exchanged one by one. Every other word that occurs often
+enough then takes the class that explains its neighbours best; their classes are counted
+in Spark, so the clustered vocabulary and the number of classes grow with the corpus. Words
+too rare for that share a place with the words of the same ending, so that every word has
+a class. Counts of all words of the training documents are kept as a table; frequent ones
+are broadcast, and a document's rare words are joined with the table.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ from pyspark.sql import functions as F
 from jobsift.llm.words import Words, blocks, first_distinct, mix, split_words
 from jobsift.session import reuse
 
-CLUSTERED_WORDS = 1000
+EXCHANGED_WORDS = 1000
+LEAST_TIMES = 2  # a word seen once says too little about its neighbours
 ENDINGS = 255
-CLASSES = 48
+CLASSES = (48, 200)  # fewest and most; between them the cube root of the number of distinct words
 ROUNDS = 6
-BROADCAST_WORDS = 200_000  # counts held by every task: about 3 MB
+BROADCAST_WORDS = 1_000_000  # counts and classes held by every task: about 50 MB
 _HELD_TOKENS = 4_000_000  # tokens that a task counts before it passes the counts on
 
 
@@ -59,6 +62,12 @@ class Vocabulary(NamedTuple):
         return places
 
 
+def _vocabulary(hashes: np.ndarray) -> Vocabulary:
+    """Gives each word the place after the one before it in ``hashes``."""
+    by_hash = np.argsort(hashes)
+    return Vocabulary(hashes[by_hash], 1 + by_hash)
+
+
 class ClassModel(NamedTuple):
     """Everything that a task needs to score texts, but for the counts of rare words."""
 
@@ -120,6 +129,83 @@ def _pair_counts(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> np.n
     return pairs.reshape(size, size)
 
 
+def _class_pairs(docs: DataFrame, text_col: str, vocabulary: Vocabulary, classes: np.ndarray, size: int) -> np.ndarray:
+    """How often one class follows another, over all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, classes = shared.value
+        total = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(batch, text_col):
+                now, before = _sequence(split_words(block.column(0)), vocabulary)
+                total += np.bincount(classes[before] * size + classes[now], minlength=size * size)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "times"])
+
+    found = docs.select(text_col).mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
+    between = np.zeros(size * size)
+    between[found["pair"].to_numpy()] = found["times"].to_numpy()
+    return between.reshape(size, size)
+
+
+def _log_transitions(between: np.ndarray) -> np.ndarray:
+    return np.log10((between + 0.1) / (between.sum(axis=1, keepdims=True) + 0.1 * len(between)))
+
+
+def _by_neighbours(docs: DataFrame, text_col: str, vocabulary: Vocabulary, classes: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """``classes`` with each word after the exchanged ones in the class that makes its neighbours likeliest.
+
+    A word's neighbours are counted by class, which gives at most two numbers for each
+    class, whatever the corpus. Words are then judged apart from each other.
+    """
+    size, first, last = len(between), 1 + EXCHANGED_WORDS, vocabulary.size - ENDINGS
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, classes))
+    after = _log_transitions(between)
+    # The word itself is the likelier the less its class holds otherwise.
+    shares = -np.log10(between.sum(axis=0) + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, classes = shared.value
+        held, tokens = [], 0
+
+        def total() -> pa.RecordBatch:
+            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys // (2 * size)), pa.array(keys % (2 * size), pa.int64()), pa.array(times, pa.int64())], ["place", "slot", "times"])
+
+        for batch in batches:
+            for block in blocks(batch, text_col):
+                now, before = _sequence(split_words(block.column(0)), vocabulary)
+                for word, slot in ((now, classes[before]), (before, size + classes[now])):
+                    mine = (word >= first) & (word < last)
+                    held.append(word[mine] * (2 * size) + slot[mine])
+                    tokens += len(held[-1])
+                if tokens > _HELD_TOKENS:
+                    yield total()
+                    held, tokens = [], 0
+        if held:
+            yield total()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 10_000):
+                part = batch.slice(start, 10_000)
+                slots, times = part.column(1), part.column(2)
+                seen = np.zeros((part.num_rows, 2 * size))
+                row = np.repeat(np.arange(part.num_rows), slots.value_lengths().to_numpy())
+                seen[row, slots.flatten().to_numpy()] = times.flatten().to_numpy()
+                likely = seen[:, :size] @ after + seen[:, size:] @ after.T + seen[:, :size].sum(axis=1, keepdims=True) * shares
+                likely[:, 0] = -np.inf  # the end of a text
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(likely.argmax(axis=1))], ["place", "class"])
+
+    counted = docs.select(text_col).mapInArrow(count, "place long, slot long, times long").groupBy("place", "slot").agg(F.sum("times").alias("times"))
+    lists = counted.groupBy("place").agg(F.collect_list(F.struct("slot", "times")).alias("_seen")).select("place", "_seen.slot", "_seen.times")
+    found = lists.mapInArrow(choose, "place long, class long").toArrow()  # at most BROADCAST_WORDS rows
+    classes = classes.copy()
+    classes[found["place"].to_numpy()] = found["class"].to_numpy()
+    return classes
+
+
 def _sequence(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Places of all words and text ends in order, and the place before each."""
     ends = words.offsets[1:] + np.arange(len(words.offsets) - 1)
@@ -130,7 +216,7 @@ def _sequence(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndar
     return now, np.append(0, now[:-1])  # a text starts after the end of another
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int = CLASSES[0], rounds: int = ROUNDS) -> np.ndarray:
     """Class of each place, from how often places follow each other.
 
     Starts with places dealt by frequency. In each round, every place moves to the
@@ -191,24 +277,34 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[ClassModel, DataFrame]
     """
     counts = reuse(word_counts(docs, text_col))
     documents = docs.count()
-    top = counts.orderBy(F.desc("times"), "word").limit(BROADCAST_WORDS).toArrow()
-    hashes, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
-    clustered = hashes[:CLUSTERED_WORDS]
-    by_hash = np.argsort(clustered)
-    vocabulary = Vocabulary(clustered[by_hash], 1 + by_hash)
-    pairs = _pair_counts(docs, text_col, vocabulary)
-    classes = exchange(pairs)
-    between = np.zeros((CLASSES, CLASSES))
-    np.add.at(between, (classes[:, None], classes[None, :]), pairs)
-    transitions = np.log10((between + 0.1) / (between.sum(axis=1, keepdims=True) + 0.1 * CLASSES))
-    seen = pairs.sum(axis=0) + 0.5
-    emissions = np.log10(seen / np.bincount(classes, weights=seen, minlength=CLASSES)[classes])
-    # Words of one ending: all but the clustered ones, and one more for words never seen.
+    # Tokens and distinct words of each ending.
     rest = np.zeros((ENDINGS, 2))
     sums = counts.groupBy("ending").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("words")).toArrow()
     rest[sums["ending"].to_numpy()] = np.column_stack([sums["times"].to_numpy(), sums["words"].to_numpy()])
     tokens, distinct = int(rest[:, 0].sum()) + documents, int(rest[:, 1].sum()) + (documents > 0)
-    np.subtract.at(rest, top["ending"].to_numpy()[:CLUSTERED_WORDS], np.column_stack([times, np.ones(len(times))])[:CLUSTERED_WORDS])
+    top = counts.orderBy(F.desc("times"), "word").limit(BROADCAST_WORDS).toArrow()
+    hashes, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
+
+    size = int(np.clip(round(distinct ** (1 / 3)), *CLASSES))
+    exchanged = _vocabulary(hashes[:EXCHANGED_WORDS])
+    pairs = _pair_counts(docs, text_col, exchanged)
+    classes = exchange(pairs, size)
+    clustered = max(len(exchanged.hashes), int((times >= LEAST_TIMES).sum()))
+    vocabulary = _vocabulary(hashes[:clustered])
+    endings = top["ending"].to_numpy()[:clustered]
+    if clustered > EXCHANGED_WORDS:
+        between = np.zeros((size, size))
+        np.add.at(between, (classes[:, None], classes[None, :]), pairs)
+        # Until they have a class of their own, further words count as their ending.
+        further = classes[-ENDINGS:][endings[EXCHANGED_WORDS:]]
+        classes = np.concatenate([classes[:-ENDINGS], further, classes[-ENDINGS:]])
+        classes = _by_neighbours(docs, text_col, vocabulary, classes, between)
+    transitions = _log_transitions(_class_pairs(docs, text_col, vocabulary, classes, size))
+
+    # Endings keep the words without a place of their own, and one more for words never seen.
+    np.subtract.at(rest, endings, np.column_stack([times[:clustered], np.ones(clustered)]))
+    seen = np.concatenate([[documents], times[:clustered], rest[:, 0]]) + 0.5
+    emissions = np.log10(seen / np.bincount(classes, weights=seen, minlength=size)[classes])
     emissions[-ENDINGS:] -= np.log10(rest.sum(axis=1) + 1)
     order = np.argsort(hashes)
     return ClassModel(vocabulary, classes, transitions, emissions, hashes[order], times[order], documents, tokens, distinct), counts

@@ -2,12 +2,15 @@
 
 import collections
 import math
+import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from jobsift.llm import class_lm, quality, queries, toxicity
+from jobsift.llm.words import split_words
 
 
 def ranked_right(rows):
@@ -81,3 +84,33 @@ def test_language_model_on_odd_rows(spark):
     assert all(r.score < 0 and r.base_score < 0 for r in found)
     model, counts = class_lm.fit(docs.limit(0))
     assert [r.base_score for r in class_lm.score(docs.limit(2), model, counts).collect()] == [0.0, 0.0]
+
+
+def test_words_beyond_the_exchanged_ones_get_classes(spark, monkeypatch):
+    """Made-up sentences in which words of two kinds take turns; spellings don't tell the kinds apart."""
+    monkeypatch.setattr(class_lm, "EXCHANGED_WORDS", 20)
+    draw = random.Random(5)
+    names = [f"w{i}" for i in range(400)]
+    draw.shuffle(names)
+    kinds = names[:200], names[200:]
+    pick = lambda kind: kinds[kind][min(int(draw.expovariate(0.03)), 199)]
+    rows = [(i, " ".join(pick(k % 2) for k in range(30))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model, counts = class_lm.fit(docs)
+    hashes = {w: split_words(pa.array([w])).hashes[0] for w in names}
+    place = dict(zip(model.vocabulary.hashes, model.vocabulary.places, strict=True))
+    found = [collections.Counter(model.classes[place[hashes[w]]] for w in kind if hashes[w] in place) for kind in kinds]
+    # A word seen twice can fall among the wrong ones.
+    assert len(place) > 200 and sum(min(found[0][c], found[1][c]) for c in found[0]) <= 0.05 * len(place)
+    # The probabilities of all words of a class, with one never seen for each ending, add up to one.
+    total = collections.Counter()
+    for at, (kind, share) in enumerate(zip(model.classes, 10**model.emissions, strict=True)):
+        total[kind] += share * (at < model.vocabulary.size - class_lm.ENDINGS)
+    rest = dict.fromkeys(range(class_lm.ENDINGS), 1)
+    for r in counts.collect():
+        if r.word % 2**64 not in place:
+            rest[r.ending] += r.times + 1
+    for ending, n in rest.items():
+        at = model.vocabulary.size - class_lm.ENDINGS + ending
+        total[model.classes[at]] += 10 ** model.emissions[at] * n
+    assert all(share == pytest.approx(1) for share in total.values())
