@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,42 +31,58 @@ LEAST_TIMES = 2  # a word seen once says too little about its neighbours
 ENDINGS = 255
 CLASSES = (48, 200)  # fewest and most; between them the cube root of the number of distinct words
 ROUNDS = 6
-BROADCAST_WORDS = 1_000_000  # counts and classes held by every task: about 50 MB
+BROADCAST_WORDS = 500_000  # counts and classes held by every task: about 15 MB
 _HELD_TOKENS = 4_000_000  # tokens that a task counts before it passes the counts on
 
 
-def _endings(words: Words) -> np.ndarray:
-    """A number from 0 to ENDINGS - 1 for the last three bytes of each word."""
-    total = np.zeros(len(words.hashes), dtype=np.uint64)
+def _endings(words: Words, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A number from 0 to ENDINGS - 1 for the last three bytes of each chosen word."""
+    begins, ends = words.begins[chosen], words.ends[chosen]
+    total = np.zeros(len(ends), dtype=np.uint64)
     for back in (1, 2, 3):
-        at = words.ends - back
-        byte = words.data[np.maximum(at, words.begins)].astype(np.uint64)
-        total = total * np.uint64(257) + np.where(at >= words.begins, byte | np.uint64(32), np.uint64(0))
+        at = ends - back
+        byte = words.data[np.maximum(at, begins)].astype(np.uint64)
+        total = total * np.uint64(257) + np.where(at >= begins, byte | np.uint64(32), np.uint64(0))
     return (mix(total) % np.uint64(ENDINGS)).astype(np.int64)
 
 
 class Vocabulary(NamedTuple):
-    """Places of the clustered words; place 0 is the end of a text, the last ENDINGS are the endings."""
+    """Frequent words and the places of the clustered ones; place 0 is the end of a text, the last ENDINGS are the endings."""
 
-    hashes: np.ndarray  # sorted
-    places: np.ndarray
+    hashes: np.ndarray  # sorted, and the largest possible one at last
+    places: np.ndarray  # -1 for words that count as their ending
+    starts: np.ndarray  # index of the first hash with each value of the leading bits
+    clustered: int
 
     @property
     def size(self) -> int:
-        return 1 + len(self.hashes) + ENDINGS
-
-    def of(self, words: Words) -> np.ndarray:
-        places = 1 + len(self.hashes) + _endings(words)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-            places = np.where(self.hashes[at] == words.hashes, self.places[at], places)
+        return 1 + self.clustered + ENDINGS
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Index of each word, or -1. Leading bits lead to within a step or two of it, much sooner than a binary search."""
+        at = self.starts[hashes >> np.uint64(65 - len(self.starts).bit_length())]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return np.where((self.hashes[at] == hashes) & (at < len(self.hashes) - 1), at, -1)
+
+    def of(self, words: Words, at: np.ndarray | None = None) -> np.ndarray:
+        """The place of each word; ``at`` is what ``find`` gives for them."""
+        places = self.places[self.find(words.hashes) if at is None else at].astype(np.int64)
+        others = np.flatnonzero(places < 0)
+        places[others] = 1 + self.clustered + _endings(words, others)
         return places
 
 
-def _vocabulary(hashes: np.ndarray) -> Vocabulary:
-    """Gives each word the place after the one before it in ``hashes``."""
-    by_hash = np.argsort(hashes)
-    return Vocabulary(hashes[by_hash], 1 + by_hash)
+def _vocabulary(hashes: np.ndarray, clustered: int) -> Vocabulary:
+    """Gives each of the first ``clustered`` words the place after the one before it."""
+    order = np.argsort(hashes)
+    ordered = np.append(hashes[order], np.uint64(2**64 - 1))
+    bits = max(1, len(hashes).bit_length())
+    starts = np.searchsorted(ordered, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    places = np.append(np.where(order < clustered, 1 + order, -1), -1)
+    return Vocabulary(ordered, places.astype(np.int32), starts.astype(np.int32), clustered)
 
 
 class ClassModel(NamedTuple):
@@ -75,8 +92,7 @@ class ClassModel(NamedTuple):
     classes: np.ndarray  # class of each place
     transitions: np.ndarray  # log10 probability of a class after a class
     emissions: np.ndarray  # log10 probability of a place in its class; for an ending also less log10 of its words' total
-    hashes: np.ndarray  # frequent words, sorted
-    counts: np.ndarray
+    counts: np.ndarray  # of the words in the vocabulary
     documents: int  # texts learned from, which is also the count of ends
     tokens: int
     distinct: int
@@ -116,7 +132,8 @@ def _pair_counts(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> np.n
         total = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
             for block in blocks(batch, text_col):
-                now, before = _sequence(split_words(block.column(0)), vocabulary)
+                words = split_words(block.column(0))
+                now, before = _sequence(words, vocabulary.of(words))
                 total += np.bincount(before * size + now, minlength=size * size)
         at = np.flatnonzero(total)
         for start in range(0, len(at), 100_000):
@@ -129,16 +146,17 @@ def _pair_counts(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> np.n
     return pairs.reshape(size, size)
 
 
-def _class_pairs(docs: DataFrame, text_col: str, vocabulary: Vocabulary, classes: np.ndarray, size: int) -> np.ndarray:
+def _class_pairs(docs: DataFrame, text_col: str, vocabulary: Broadcast, classes: np.ndarray, size: int) -> np.ndarray:
     """How often one class follows another, over all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, classes))
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, classes = shared.value
+        places, classes = vocabulary.value, shared.value.astype(np.int64)
         total = np.zeros(size * size, dtype=np.int64)
         for batch in batches:
             for block in blocks(batch, text_col):
-                now, before = _sequence(split_words(block.column(0)), vocabulary)
+                words = split_words(block.column(0))
+                now, before = _sequence(words, places.of(words))
                 total += np.bincount(classes[before] * size + classes[now], minlength=size * size)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "times"])
@@ -153,29 +171,30 @@ def _log_transitions(between: np.ndarray) -> np.ndarray:
     return np.log10((between + 0.1) / (between.sum(axis=1, keepdims=True) + 0.1 * len(between)))
 
 
-def _by_neighbours(docs: DataFrame, text_col: str, vocabulary: Vocabulary, classes: np.ndarray, between: np.ndarray) -> np.ndarray:
+def _by_neighbours(docs: DataFrame, text_col: str, vocabulary: Broadcast, classes: np.ndarray, between: np.ndarray) -> np.ndarray:
     """``classes`` with each word after the exchanged ones in the class that makes its neighbours likeliest.
 
     A word's neighbours are counted by class, which gives at most two numbers for each
     class, whatever the corpus. Words are then judged apart from each other.
     """
-    size, first, last = len(between), 1 + EXCHANGED_WORDS, vocabulary.size - ENDINGS
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, classes))
+    size, first, last = len(between), 1 + EXCHANGED_WORDS, len(classes) - ENDINGS
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
     after = _log_transitions(between)
     # The word itself is the likelier the less its class holds otherwise.
     shares = -np.log10(between.sum(axis=0) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, classes = shared.value
+        places, classes = vocabulary.value, shared.value.astype(np.int64)
         held, tokens = [], 0
 
         def total() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys // (2 * size)), pa.array(keys % (2 * size), pa.int64()), pa.array(times, pa.int64())], ["place", "slot", "times"])
+            return pa.RecordBatch.from_arrays([pa.array(keys // (2 * size), pa.int32()), pa.array(keys % (2 * size), pa.int32()), pa.array(times, pa.int64())], ["place", "slot", "times"])
 
         for batch in batches:
             for block in blocks(batch, text_col):
-                now, before = _sequence(split_words(block.column(0)), vocabulary)
+                words = split_words(block.column(0))
+                now, before = _sequence(words, places.of(words))
                 for word, slot in ((now, classes[before]), (before, size + classes[now])):
                     mine = (word >= first) & (word < last)
                     held.append(word[mine] * (2 * size) + slot[mine])
@@ -198,21 +217,22 @@ def _by_neighbours(docs: DataFrame, text_col: str, vocabulary: Vocabulary, class
                 likely[:, 0] = -np.inf  # the end of a text
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(likely.argmax(axis=1))], ["place", "class"])
 
-    counted = docs.select(text_col).mapInArrow(count, "place long, slot long, times long").groupBy("place", "slot").agg(F.sum("times").alias("times"))
+    # Tasks have counted their own rows, so one shuffle by word serves both groupings.
+    counted = docs.select(text_col).mapInArrow(count, "place int, slot int, times long").repartition("place").groupBy("place", "slot").agg(F.sum("times").alias("times"))
     lists = counted.groupBy("place").agg(F.collect_list(F.struct("slot", "times")).alias("_seen")).select("place", "_seen.slot", "_seen.times")
-    found = lists.mapInArrow(choose, "place long, class long").toArrow()  # at most BROADCAST_WORDS rows
+    found = lists.mapInArrow(choose, "place int, class long").toArrow()  # at most BROADCAST_WORDS rows
     classes = classes.copy()
     classes[found["place"].to_numpy()] = found["class"].to_numpy()
     return classes
 
 
-def _sequence(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all words and text ends in order, and the place before each."""
+def _sequence(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` of the words with those of the text ends between them, and the place before each."""
     ends = words.offsets[1:] + np.arange(len(words.offsets) - 1)
     now = np.zeros(len(words.hashes) + len(ends), dtype=np.int64)
     inner = np.ones(len(now), dtype=bool)
     inner[ends] = False
-    now[inner] = vocabulary.of(words)
+    now[inner] = places
     return now, np.append(0, now[:-1])  # a text starts after the end of another
 
 
@@ -286,11 +306,12 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[ClassModel, DataFrame]
     hashes, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
 
     size = int(np.clip(round(distinct ** (1 / 3)), *CLASSES))
-    exchanged = _vocabulary(hashes[:EXCHANGED_WORDS])
+    exchanged = _vocabulary(hashes[:EXCHANGED_WORDS], len(hashes[:EXCHANGED_WORDS]))
     pairs = _pair_counts(docs, text_col, exchanged)
     classes = exchange(pairs, size)
-    clustered = max(len(exchanged.hashes), int((times >= LEAST_TIMES).sum()))
-    vocabulary = _vocabulary(hashes[:clustered])
+    clustered = max(exchanged.clustered, int((times >= LEAST_TIMES).sum()))
+    vocabulary = _vocabulary(hashes, clustered)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     endings = top["ending"].to_numpy()[:clustered]
     if clustered > EXCHANGED_WORDS:
         between = np.zeros((size, size))
@@ -298,16 +319,16 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[ClassModel, DataFrame]
         # Until they have a class of their own, further words count as their ending.
         further = classes[-ENDINGS:][endings[EXCHANGED_WORDS:]]
         classes = np.concatenate([classes[:-ENDINGS], further, classes[-ENDINGS:]])
-        classes = _by_neighbours(docs, text_col, vocabulary, classes, between)
-    transitions = _log_transitions(_class_pairs(docs, text_col, vocabulary, classes, size))
+        classes = _by_neighbours(docs, text_col, shared, classes.astype(np.int16), between)
+    transitions = _log_transitions(_class_pairs(docs, text_col, shared, classes.astype(np.int16), size))
+    shared.destroy()  # both counts are complete
 
     # Endings keep the words without a place of their own, and one more for words never seen.
     np.subtract.at(rest, endings, np.column_stack([times[:clustered], np.ones(clustered)]))
     seen = np.concatenate([[documents], times[:clustered], rest[:, 0]]) + 0.5
     emissions = np.log10(seen / np.bincount(classes, weights=seen, minlength=size)[classes])
     emissions[-ENDINGS:] -= np.log10(rest.sum(axis=1) + 1)
-    order = np.argsort(hashes)
-    return ClassModel(vocabulary, classes, transitions, emissions, hashes[order], times[order], documents, tokens, distinct), counts
+    return ClassModel(vocabulary, classes.astype(np.int16), transitions, emissions, times[np.argsort(hashes)], documents, tokens, distinct), counts
 
 
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -325,15 +346,15 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
         for batch in batches:
             for block in blocks(batch, text_col):
                 words = split_words(block.column(2))
-                now, before = _sequence(words, m.vocabulary)
+                at = m.vocabulary.find(words.hashes)
+                now, before = _sequence(words, m.vocabulary.of(words, at))
                 inner = np.ones(len(now), dtype=bool)
                 ends = words.offsets[1:] + np.arange(block.num_rows)
                 inner[ends] = False
                 rows, n = words.rows, block.num_rows
                 all_rows = np.repeat(np.arange(n), np.diff(words.offsets) + 1)
                 total = np.bincount(all_rows, weights=m.transitions[m.classes[before], m.classes[now]] + m.emissions[now], minlength=n)
-                at = np.minimum(np.searchsorted(m.hashes, words.hashes), max(len(m.hashes) - 1, 0))
-                known = m.hashes[at] == words.hashes if len(m.hashes) else np.zeros(len(at), dtype=bool)
+                known = at >= 0
                 logs = np.log10(m.counts[at[known]] + 1.0)
                 by_ending = now[inner][known] >= first_ending
                 base = np.bincount(rows[known], weights=logs, minlength=n) + np.log10(m.documents + 1)

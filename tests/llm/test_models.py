@@ -98,7 +98,7 @@ def test_words_beyond_the_exchanged_ones_get_classes(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model, counts = class_lm.fit(docs)
     hashes = {w: split_words(pa.array([w])).hashes[0] for w in names}
-    place = dict(zip(model.vocabulary.hashes, model.vocabulary.places, strict=True))
+    place = {h: at for h, at in zip(model.vocabulary.hashes, model.vocabulary.places, strict=True) if at > 0}
     found = [collections.Counter(model.classes[place[hashes[w]]] for w in kind if hashes[w] in place) for kind in kinds]
     # A word seen twice can fall among the wrong ones.
     assert len(place) > 200 and sum(min(found[0][c], found[1][c]) for c in found[0]) <= 0.05 * len(place)
