@@ -12,18 +12,24 @@ of blocks is a task of its own with two blocks in memory, and only what is found
 
 Approximate pairs use random-hyperplane (sign) hashing: each band of ``bits``
 signs must agree for two postings to become candidates, in any of ``bands``
-bands; candidates are verified exactly, so no returned pair is below the
-threshold and misses fall with more bands.
+bands, and the signs of all bands must not differ too often; candidates are verified
+exactly, so no returned pair is below the threshold and misses fall with more bands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.session import reuse
+
 BLOCK_VECTORS = 1000  # vectors on either side of a matrix product
+SKETCH_DEVIATIONS = 6  # how far above the expected number the differing signs of a similar pair may be
 
 
 def unit_vectors(features: DataFrame) -> DataFrame:
@@ -37,23 +43,24 @@ def unit_vectors(features: DataFrame) -> DataFrame:
     )
 
 
-def exact_dots(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """Cosine of each ``(job_id_a, job_id_b)`` pair from the unit vectors."""
-    a = units.select(F.col("job_id").alias("job_id_a"), "bucket", F.col("u").alias("_ua"))
-    b = units.select(F.col("job_id").alias("job_id_b"), "bucket", F.col("u").alias("_ub"))
-    with_a = pairs.join(a, "job_id_a")
-    return (
-        with_a.join(b, ["job_id_b", "bucket"])
-        .groupBy("job_id_a", "job_id_b")
-        .agg(F.sum(F.col("_ua") * F.col("_ub")).alias("cosine"))
-    )
+def _vectors(units: DataFrame) -> DataFrame:
+    """One row for each posting: ``job_id``, its ``buckets`` in order and their weights ``u``."""
+    vectors = units.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "u"))).alias("_v"))
+    return vectors.select("job_id", F.col("_v.bucket").alias("buckets"), F.col("_v.u").alias("u"))
+
+
+def _dense(buckets: pd.Series, u: pd.Series, width: int) -> np.ndarray:
+    """The vectors as rows of a matrix."""
+    dense = np.zeros((len(buckets), width))
+    if len(buckets):
+        dense[np.repeat(np.arange(len(buckets)), buckets.map(len)), np.concatenate(buckets.to_numpy())] = np.concatenate(u.to_numpy())
+    return dense
 
 
 def _block_pairs(units: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Every vector once for each pair of blocks that its own block is in: ``group, first, second, block, job_id``
     and its ``buckets`` and weights ``u``. Groups of one vector are left out."""
-    vectors = units.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "u"))).alias("_v"))
-    vectors = vectors.select("job_id", F.col("_v.bucket").alias("buckets"), F.col("_v.u").alias("u"))
+    vectors = _vectors(units)
     grouped = vectors.withColumn("group", F.lit("")) if groups is None else vectors.join(groups, "job_id")
     sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     blocks = F.ceil(F.col("_n") / BLOCK_VECTORS).cast("int")
@@ -67,9 +74,7 @@ def _block_pairs(units: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def _matches(rows: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a block pair that reach the threshold, smaller job_id first, and their cosines."""
-    dense = np.zeros((len(rows), int(max(b.max() for b in rows["buckets"])) + 1))
-    at = np.repeat(np.arange(len(rows)), rows["buckets"].map(len))
-    dense[at, np.concatenate(rows["buckets"].to_numpy())] = np.concatenate(rows["u"].to_numpy())
+    dense = _dense(rows["buckets"], rows["u"], int(max(b.max() for b in rows["buckets"])) + 1)
     ids = rows["job_id"].to_numpy()
     left = (rows["block"] == rows["first"]).to_numpy()
     right = (rows["block"] == rows["second"]).to_numpy()
@@ -124,6 +129,65 @@ def _hyperplane_signs(spark, bands: int, bits: int, num_buckets: int, seed: int)
     return planes.withColumn("sign", F.when(F.pmod(h, F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0)))
 
 
+def _sketches(vectors: DataFrame, bands: int, bits: int, num_buckets: int, seed: int) -> DataFrame:
+    """``job_id``, ``keys`` (the signs of each band as a number) and the same signs packed
+    into ``word0``, ``word1``, ..., with ``63 // bits`` whole bands in each."""
+    # bands x bits x num_buckets rows, fixed by the parameters.
+    rows = _hyperplane_signs(vectors.sparkSession, bands, bits, num_buckets, seed).toPandas()
+    planes = np.zeros((num_buckets, bands * bits))
+    planes[rows["bucket"], rows["band"] * bits + rows["bit"]] = rows["sign"]
+    per_word = 63 // bits
+    words = [f"word{i}" for i in range(-(-bands // per_word))]
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            signs = (_dense(batch["buckets"], batch["u"], num_buckets) @ planes >= 0).reshape(len(batch), bands, bits)
+            keys = signs @ (1 << np.arange(bits, dtype=np.int64))
+            out = pd.DataFrame({"job_id": batch["job_id"], "keys": list(keys)})
+            for i, word in enumerate(words):
+                part = keys[:, i * per_word : (i + 1) * per_word]
+                out[word] = part @ (1 << (bits * np.arange(part.shape[1], dtype=np.int64)))
+            yield out
+
+    return vectors.mapInPandas(sketch, f"job_id long, keys array<long>, {', '.join(f'{w} long' for w in words)}")
+
+
+def _close_sketches(sketches: DataFrame, bands: int, bits: int, threshold: float) -> DataFrame:
+    """Pairs that agree in a band and, over all signs, as often as a cosine of ``threshold`` makes likely.
+
+    A pair is given once, in the first band that it shares, so that neither unlike vectors
+    nor repeats leave the join.
+    """
+    words = [c for c in sketches.columns if c.startswith("word")]
+    banded = sketches.select("job_id", *words, F.posexplode("keys").alias("band", "key"))
+    a, b = (banded.select("band", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("job_id", *words))) for side in "ab")
+    differ = [F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b")) for w in words]
+    share = float(np.arccos(threshold)) / np.pi
+    signs = bands * bits
+    most = signs * share + SKETCH_DEVIATIONS * (signs * share * (1 - share)) ** 0.5
+    near = reduce(Column.__add__, (F.bit_count(d) for d in differ)) <= int(most)
+    per_word = 63 // bits
+    for band in range(bands - 1):
+        mask = ((1 << bits) - 1) << (bits * (band % per_word))
+        near &= (F.col("band") <= band) | (differ[band // per_word].bitwiseAND(F.lit(mask).cast("long")) != 0)
+    return a.join(b, ["band", "key"]).where((F.col("job_id_a") < F.col("job_id_b")) & near).select("job_id_a", "job_id_b")
+
+
+def _vector_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Cosine of each ``(job_id_a, job_id_b)`` pair; a vector moves as one row."""
+
+    def dots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_VECTORS):
+                rows = batch.iloc[start : start + BLOCK_VECTORS]
+                width = int(max(b.max() for side in "ab" for b in rows[f"buckets_{side}"])) + 1
+                left, right = (_dense(rows[f"buckets_{side}"], rows[f"u_{side}"], width) for side in "ab")
+                yield pd.DataFrame({"job_id_a": rows["job_id_a"], "job_id_b": rows["job_id_b"], "cosine": np.einsum("ij,ij->i", left, right)})
+
+    a, b = (vectors.select(*(F.col(c).alias(f"{c}_{side}") for c in ("job_id", "buckets", "u"))) for side in "ab")
+    return pairs.join(a, "job_id_a").join(b, "job_id_b").mapInPandas(dots, "job_id_a long, job_id_b long, cosine double")
+
+
 def approx_similar_pairs(
     features: DataFrame,
     threshold: float = 0.9,
@@ -136,29 +200,14 @@ def approx_similar_pairs(
 
     Two vectors at angle a agree on one sign with probability ``1 - a / pi``
     (0.86 at cosine 0.9), so a band of 12 signs matches with probability 0.15
-    and at least one of 24 bands with probability 0.98, while unrelated
-    postings share a band only once in 4096 tries per band.
+    and at least one of 24 bands with probability 0.98. Unrelated postings stand at
+    about 74 degrees and share a band in one of 25 pairs. All their signs together tell
+    them apart from similar ones, so their vectors are not fetched.
     """
-    units = unit_vectors(features)
-    planes = _hyperplane_signs(features.sparkSession, bands, bits, num_buckets, seed)
-    # bands x bits x num_buckets rows, fixed by the parameters.
-    proj = (
-        units.join(F.broadcast(planes), "bucket")
-        .groupBy("job_id", "band", "bit")
-        .agg(F.sum(F.col("u") * F.col("sign")).alias("_p"))
-    )
-    signature = proj.groupBy("job_id", "band").agg(
-        F.sum(F.when(F.col("_p") >= 0, F.expr("shiftleft(1L, bit)")).otherwise(F.lit(0))).alias("_sig")
-    )
-    left = signature.select(F.col("job_id").alias("_p"), "band", "_sig")
-    right = signature.select(F.col("job_id").alias("_o"), "band", "_sig")
-    candidates = (
-        left.join(right, ["band", "_sig"])
-        .where(F.col("_p") < F.col("_o"))
-        .select(F.col("_p").alias("job_id_a"), F.col("_o").alias("job_id_b"))
-        .distinct()
-    )
-    return exact_dots(candidates, units).where(F.col("cosine") >= threshold)
+    vectors = reuse(_vectors(unit_vectors(features)))
+    sketches = _sketches(vectors, bands, bits, num_buckets, seed)
+    close = _close_sketches(reuse(sketches), bands, bits, threshold)
+    return _vector_cosines(close, vectors).where(F.col("cosine") >= threshold)
 
 
 def nearest_to_exemplars(pair_scores: DataFrame, matches: DataFrame, k: int = 20) -> DataFrame:

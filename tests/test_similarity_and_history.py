@@ -93,6 +93,17 @@ def test_approx_pairs_are_exact_and_recall_most(spark):
     assert len(set(got) & set(expected)) >= 0.9 * len(expected)
 
 
+def test_only_similar_postings_leave_the_approximate_search(spark):
+    rng = np.random.default_rng(4)
+    weights = rng.uniform(0.3, 2.5, (400, 350)) * (rng.random((400, 350)) < 0.33)
+    weights[1::20] = weights[::20] * rng.uniform(0.9, 1.1, (20, 350))
+    rows = [(j, int(b), float(weights[j, b])) for j in range(400) for b in np.flatnonzero(weights[j])]
+    vectors = SIM._vectors(SIM.unit_vectors(spark.createDataFrame(rows, "job_id long, bucket int, weight double")))
+    close = [tuple(r) for r in SIM._close_sketches(SIM._sketches(vectors, 24, 12, 350, 17), 24, 12, 0.9).collect()]
+    # Some 3,000 of the 79,800 pairs share a band.
+    assert set(close) >= {(j, j + 1) for j in range(0, 400, 20)} and len(close) == len(set(close)) <= 25
+
+
 def test_backfill_days_equal_runs_on_the_log_of_that_day(spark, sf0001):
     days = ranking.ranking_backfill(spark, sf0001, start="2024-03-25", end="2024-03-31").toPandas()
     for day in ("2024-03-25", "2024-03-31"):
