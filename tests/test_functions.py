@@ -1,12 +1,14 @@
 """Column functions: golden cases and differential checks."""
 
 import datetime
+import html
 from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.functions import html as html_functions
 from jobsift.functions import (
     bigrams,
     classify_title,
@@ -165,13 +167,22 @@ class _TextOnly(HTMLParser):
             self.parts.append(data)
 
 
-def reference_text(html):
+def reference_text(page):
     p = _TextOnly()
-    p.feed(html)
+    p.feed(page)
     p.close()
     return "".join(p.parts)
 
 
+def test_only_references_leave_the_jvm(spark):
+    """Decoding agrees with ``html.unescape`` and hands Python no text around the references."""
+    texts = ["&amp;x&lt", "a &amp; b &notit; &#x41 &#65;&#0; && & &;", "&nope; tail", "&#128;é&copy2", "none", "", None, "&" + "y" * 40, "\U0001f600&hearts;\n&amp"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.d for r in frame.select(html_functions.decode_references("t").alias("d")).collect()] == [t and html.unescape(t) for t in texts]
+    sent = html_functions.references("t")
+    assert [r.s for r in frame.select(sent.alias("s")).collect()][2:6] == [["&nope;"], ["&#128;", "&copy2"], None, None]
+
+
 def test_html_to_text_golden(spark):
     assert one(spark, '<p>A</p><script>x="</p>"</script><p>B &amp; C</p>', html_to_text) == "AB & C"
     assert one(spark, "a<!-- never closed <p>x</p>", html_to_text) == "a"
