@@ -46,18 +46,24 @@ def _days(start: Column, end: Column) -> Column:
     return F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
 
 
+def _text_key(text: Column) -> Column:
+    """A digest that stands for a text; no text is not the same as an empty one."""
+    return F.when(text.isNull(), F.lit("null")).otherwise(F.sha2(text, 256))
+
+
 def posting_versions(sightings: DataFrame, end: Column) -> DataFrame:
     """One row per posting and sighting day up to ``end``: the day's last sighting.
 
     Columns: posting key, ``date`` (the day), ``job_id`` (that sighting's
-    number), ``link``, ``text``, ``text_key``, ``first_date``, ``valid_to``
-    (the day before the posting's next sighting day, or ``end``).
+    number), ``text_key``, ``first_date``, ``valid_to`` (the day before the
+    posting's next sighting day, or ``end``). The texts themselves are too wide
+    to be joined and sorted with the versions.
     """
     valid = valid_sightings(sightings, distinct_records=False).where(F.col("date") <= end)
     numbers = number_sightings(valid).select("record_id", "job_number")
-    keyed = with_posting_key(valid)
+    keyed = with_posting_key(valid).withColumn("text_key", _text_key(F.col("text")))
     per_day = keyed.groupBy(*POSTING_KEY, "date").agg(
-        F.max_by(F.struct("record_id", "link", "text"), F.struct("delivered_at", "record_id")).alias("_last")
+        F.max_by(F.struct("record_id", "text_key"), F.struct("delivered_at", "record_id")).alias("_last")
     )
     by_posting = Window.partitionBy(*POSTING_KEY).orderBy("date")
     everything = Window.partitionBy(*POSTING_KEY)
@@ -65,23 +71,20 @@ def posting_versions(sightings: DataFrame, end: Column) -> DataFrame:
         *POSTING_KEY,
         "date",
         F.col("job_number").alias("job_id"),
-        F.col("_last.link").alias("link"),
-        F.col("_last.text").alias("text"),
+        F.col("_last.text_key").alias("text_key"),
     )
     return (
         versions.withColumn("first_date", F.min("date").over(everything))
         .withColumn("_next", F.lead("date").over(by_posting))
         .withColumn("valid_to", F.coalesce(F.date_sub(F.col("_next"), 1), end))
-        .withColumn("text_key", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
-        .withColumn("text_key", F.when(F.col("text").isNull(), F.lit("null")).otherwise(F.col("text_key")))
         .drop("_next")
     )
 
 
-def _text_counts(versions: DataFrame) -> DataFrame:
+def _text_counts(versions: DataFrame, sightings: DataFrame) -> DataFrame:
     """``(text_key, bucket, tf)`` for each distinct version text."""
-    texts = versions.select("text_key", "text").dropDuplicates(["text_key"])
-    keyed = texts.withColumn("job_id", F.col("text_key"))
+    texts = sightings.select(_text_key(F.col("text")).alias("text_key"), "text").dropDuplicates(["text_key"])
+    keyed = texts.join(versions, "text_key", "left_semi").withColumn("job_id", F.col("text_key"))
     return FT.term_counts(keyed).withColumnRenamed("job_id", "text_key")
 
 
@@ -179,7 +182,7 @@ def ranked_history(
 ) -> DataFrame:
     """``(as_of, region, rank, job_id, date, score)`` for every day of [start, end]."""
     versions = reuse(posting_versions(sightings, end))
-    text_tf = reuse(_text_counts(versions))
+    text_tf = reuse(_text_counts(versions, sightings))
     idf = reuse(daily_idf(versions, text_tf, start, end))
 
     candidates_v = versions.where(

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from jobsift.operators import backfill
 from jobsift.operators import postings as P
 from jobsift.operators import similarity as SIM
 from jobsift.plans import ranking
@@ -116,3 +117,8 @@ def test_backfill_days_equal_runs_on_the_log_of_that_day(spark, sf0001):
         assert sorted(map(tuple, got.astype(str).values.tolist())) == sorted(
             map(tuple, expected.astype(str).values.tolist())
         )
+
+
+def test_backfill_sorts_versions_without_their_texts(spark, sf0001):
+    versions = backfill.posting_versions(tables.sightings(spark, sf0001), F.lit("2024-03-31").cast("date"))
+    assert "text_key" in versions.columns and not {"text", "link"} & set(versions.columns)
