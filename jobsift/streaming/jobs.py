@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.postings import valid_sightings
+from jobsift.session import intermediates
 from jobsift.sources import tables
 from jobsift.sources.sighting_log import parse_lines
 from jobsift.sources.sinks import read_if_exists, replace_partitions
@@ -88,8 +89,11 @@ def daily_counts_stream(
     counts_path = os.path.join(out, "counts")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        valid = valid_sightings(batch).select("record_id", "date", "title", "company")
+        with intermediates() as kept:
+            add_days(kept.keep(batch.dropDuplicates(["record_id"])))
+
+    def add_days(valid: DataFrame) -> None:
+        session = valid.sparkSession
         days = sorted({r[0] for r in valid.select("date").distinct().collect()})
         if not days:
             return
@@ -97,22 +101,19 @@ def daily_counts_stream(
         existing = read_if_exists(session, records_path)
         seen = None if existing is None else existing.where(day_filter)
         fresh = valid if seen is None else valid.join(seen.select("record_id"), "record_id", "left_anti")
-        fresh.write.mode("append").partitionBy("date").parquet(records_path)
+        # A file for each day, or a few for a large one, and not one for each day and task.
+        fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(records_path)
         day_records = session.read.parquet(records_path).where(day_filter)
-        per_record = day_records.groupBy("date").agg(F.count(F.lit(1)).alias("records"))
-        per_pair = (
-            day_records.select("date", "title", "company")
-            .distinct()
-            .groupBy("date")
-            .agg(F.count(F.lit(1)).alias("postings"))
-        )
-        counts = per_record.join(per_pair, "date")
+        per_pair = day_records.groupBy("date", "title", "company").agg(F.count(F.lit(1)).alias("_n"))
+        counts = per_pair.groupBy("date").agg(F.sum("_n").alias("records"), F.count(F.lit(1)).alias("postings"))
         replace_partitions(counts.withColumn("day", F.col("date").cast("string")), counts_path, ["day"])
 
-    stream = _source(spark, source, tables.SIGHTINGS_SCHEMA, max_files)
+    # A batch is read with all columns of its stream, so texts and links are left out before.
+    stream = valid_sightings(_source(spark, source, tables.SIGHTINGS_SCHEMA, max_files), distinct_records=False)
+    counted = stream.select("record_id", "date", "title", "company")
     return [
         _trigger(
-            stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
+            counted.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint), available_now
         ).start()
     ]
 
