@@ -135,3 +135,15 @@ def test_passage_of_sentences_that_earlier_documents_have(spark):
     rows += [(10, " ".join(words(20) + whole + words(20))), (11, " ".join(words(70) + whole))]
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [tuple(r) for r in found] == [(11, 10, 70, 279, 20, 229, 1.0)]
+
+
+def test_passage_whose_parts_all_have_earlier_sources(spark):
+    """Documents 0 to 4 hold overlapping parts of 30 words, so each run of up to 20 words is older than document 10."""
+    whole = words(70)
+    rows = [(i, " ".join(words(50) + whole[10 * i : 10 * i + 30] + words(50))) for i in range(5)]
+    rows += [(10, " ".join(words(20) + whole + words(20))), (11, " ".join(words(70) + whole + words(5)))]
+    least = words(passages.LEAST_WORDS)
+    rows += [(20 + i, " ".join(words(9) + least[5 * i : 5 * i + 25] + words(9))) for i in range(4)]
+    rows += [(30, " ".join(words(60) + least)), (31, " ".join(least + words(60)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(11, 10, 70, 139, 20, 89, 1.0), (31, 30, 0, 39, 60, 99, 1.0)]
