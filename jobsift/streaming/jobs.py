@@ -28,7 +28,7 @@ from jobsift.session import intermediates
 from jobsift.sources import tables
 from jobsift.sources.sighting_log import parse_lines
 from jobsift.sources.sinks import read_if_exists, replace_partitions
-from jobsift.streaming.pages import SETTLED, settled_cards
+from jobsift.streaming.pages import SETTLED, late_cards, settled_cards
 from jobsift.streaming.postings import add_batch, read_postings
 
 
@@ -152,9 +152,11 @@ def page_ingest_stream(
 
     Records and rejected cards go to one table under ``out``, partitioned by ``outcome``.
     """
-    cards = settled_cards(_source(spark, source, tables.RAW_PAGES_SCHEMA, max_files), lateness)
+    pages = _source(spark, source, tables.RAW_PAGES_SCHEMA, max_files).withWatermark("fetched_at", lateness)
     outcome = F.when(F.col("reason").isNull(), F.lit("record")).otherwise(F.lit("reject"))
-    writer = cards.withColumn("outcome", outcome).writeStream.format("parquet").partitionBy("outcome")
+    settled = settled_cards(pages).withColumn("outcome", outcome)
+    cards = settled.unionByName(late_cards(pages).withColumn("outcome", F.lit("late")))
+    writer = cards.writeStream.format("parquet").partitionBy("outcome")
     return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start(out)
 
 
@@ -168,7 +170,10 @@ def read_page_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_page_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return _read_settled(spark, out).where(F.col("outcome") == "reject").select("page_id", "pos", "reason")
+    cards = _read_settled(spark, out).select("page_id", "pos", "reason", "outcome")
+    # A page that arrived while its day closed can have been taken in after all.
+    late = cards.where(F.col("outcome") == "late").join(cards.where(F.col("outcome") != "late"), ["page_id", "pos"], "left_anti")
+    return cards.where(F.col("outcome") == "reject").unionByName(late).select("page_id", "pos", "reason")
 
 
 __all__ = [

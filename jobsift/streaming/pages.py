@@ -2,19 +2,20 @@
 
 A job card becomes a record with the text of its posting page, of which the latest fetch
 of the card's UTC day counts. That fetch can come hours after the listing, so nothing is
-final before the day is over. Spark's state store keeps, for each posting URL and day:
+final before the day is over. A windowed aggregate keeps, for each posting URL and day:
 
 * the cards that wait for the posting page, and
 * the latest posting page so far, reduced to its text.
 
-A timer for each URL and day fires when pages of a later day have arrived; the cards then
-go out, as records or as rejects, and their state is dropped. The state thus holds one or
-two days of pages however long the stream has run, no batch reads earlier pages again, and
-a restart goes on from the checkpoint.
+Once pages of a later day have arrived, the day's window closes: its cards go out, as
+records or as rejects, and their state is dropped. The state thus holds one or two days of
+pages however long the stream has run, no batch reads earlier pages again, and a restart
+goes on from the checkpoint.
 
-The watermark stays a day and ``lateness`` behind the newest page. While a day is open,
-none of its pages is therefore late, and once the watermark passes the day's start, pages
-of the next day have been arriving for ``lateness``.
+The watermark stays ``lateness`` behind the newest page, so a day closes when pages of the
+next one have been arriving for that long. A closed window takes no more rows. Listing
+pages that come too late for theirs are therefore picked out beside the aggregate, and
+their cards are rejected as ``late``.
 
 The last day stays open until a later page comes. ``end_of_pages`` writes a row that holds
 only a time, for a crawl that has ended or pauses.
@@ -37,12 +38,12 @@ from jobsift.sources import tables
 
 CLOCK = "clock"  # kind of the rows that only tell the time
 _CARD = ("page_id", "pos", "title", "company", "location", "link", "reason")
-_WAITING = "array<struct<page_id:long,pos:int,title:string,company:string,location:string,link:string,reason:string>>"
 SETTLED = "page_id long, pos int, title string, company string, location string, link string, reason string, date date, text string"
+_LATE_GROUPS = 4  # for each day, so that a day's pages are looked at in parallel
 
 
 def _arrivals(pages: DataFrame) -> DataFrame:
-    """A row for each card of a listing page, each posting page and each clock row.
+    """A row for each card of a listing page and each posting page.
 
     ``url`` is the posting page that a card waits for. A card without a link waits under
     its own page, so such cards don't meet in one group.
@@ -51,18 +52,15 @@ def _arrivals(pages: DataFrame) -> DataFrame:
     html = F.when(ok & (F.col("kind") == "posting"), F.col("html"))
     read = X.with_cards(pages).withColumn("_stripped", strip_tags(remove_hidden(html)))
     rows = read.select(
-        "kind",
         "fetched_at",
-        utc_date("fetched_at").alias("day"),
         "url",
         "page_id",
         flatten_whitespace(decode_references("_stripped")).alias("text"),
         F.inline_outer("cards"),
     )
     waits_for = F.concat(X.scheme_host(F.col("url")), F.coalesce("link", F.concat(F.lit("#"), F.col("page_id").cast("string"))))
-    return rows.where(F.col("text").isNotNull() | F.col("pos").isNotNull() | (F.col("kind") == CLOCK)).select(
+    return rows.where(F.col("text").isNotNull() | F.col("pos").isNotNull()).select(
         F.when(F.col("pos").isNotNull(), waits_for).otherwise(F.col("url")).alias("url"),
-        "day",
         "fetched_at",
         "text",
         *_CARD[:-2],
@@ -71,53 +69,62 @@ def _arrivals(pages: DataFrame) -> DataFrame:
     )
 
 
-def _settle(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep what arrives for one URL and day, and give its cards out when the day has ended."""
-    _, day = key
-    start = int(_dt.datetime.combine(day, _dt.time(), _dt.timezone.utc).timestamp() * 1000)
-    fetched, posting, text, waiting = state.get if state.exists else (None, None, None, [])
-    waiting = [tuple(card) for card in waiting]
-    if not state.hasTimedOut:
-        late = state.getCurrentWatermarkMs() >= start
-        for rows in arrived:
-            for at, page, words, *card in rows[["fetched_at", "page_id", "text", *_CARD[1:]]].itertuples(index=False):
-                if not pd.isna(card[0]):
-                    card = [None if pd.isna(v) else v for v in card]
-                    waiting.append((int(page), int(card[0]), *card[1:-1], card[-1] or ("late" if late else None)))
-                elif words is not None and (fetched is None or (at.value, page) > (fetched, posting)):
-                    fetched, posting, text = at.value, int(page), words
-        if not late:
-            if fetched is not None or waiting:
-                state.update((fetched, posting, text, waiting))
-                state.setTimeoutTimestamp(start)
-            return
-    if state.exists:
-        state.remove()
-    if waiting:
-        out = pd.DataFrame(waiting, columns=_CARD)
-        out["date"] = day
-        out["text"] = text
-        if posting is None:
-            out["reason"] = out["reason"].fillna("no_posting_page")
-        yield out
-
-
-def settled_cards(pages: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Every card of a stream of stored pages, once its UTC day has ended.
+def settled_cards(pages: DataFrame) -> DataFrame:
+    """Every card of a stream of stored pages with a watermark, once its UTC day has ended.
 
     Returns the columns of an ingested record and ``reason``, which is null for records and
     else tells why the card makes none (see ``extract.reject_reason``). Pages may arrive in
-    any order within a day, and up to ``lateness`` after it. Cards that come later still get
-    the reason ``late``; replaying their window brings them in.
+    any order until their day closes.
     """
-    marked = pages.withWatermark("fetched_at", f"1 day {lateness}")
-    return (
-        _arrivals(marked)
-        .groupBy("url", "day")
-        .applyInPandasWithState(
-            _settle, SETTLED, f"fetched long, posting long, text string, waiting {_WAITING}", "append", GroupStateTimeout.EventTimeTimeout
+    is_card = F.col("pos").isNotNull()
+    posting = F.when(~is_card, F.struct("fetched_at", "page_id"))
+    days = (
+        _arrivals(pages)
+        .groupBy("url", F.window("fetched_at", "1 day"))  # windows start at midnight UTC
+        .agg(
+            F.max_by("text", posting).alias("text"),
+            F.max(~is_card).alias("found"),
+            F.collect_list(F.when(is_card, F.struct(*_CARD))).alias("cards"),
         )
     )
+    cards = days.select(utc_date("window.start").alias("date"), "text", "found", F.inline("cards"))
+    reason = F.coalesce("reason", F.when(~F.col("found"), F.lit("no_posting_page")))
+    return cards.select(*_CARD[:-1], reason.alias("reason"), "date", "text")
+
+
+def _only_late(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The listing pages of one day if that day has closed; nothing is kept."""
+    end = _dt.datetime.combine(key[0], _dt.time(), _dt.timezone.utc) + _dt.timedelta(days=1)
+    if state.getCurrentWatermarkMs() >= end.timestamp() * 1000:
+        for rows in arrived:
+            yield rows.loc[rows["kind"] == "listing", list(_PAGE)]
+
+
+_PAGE = ("page_id", "kind", "url", "day", "http_status", "html")
+
+
+def late_cards(pages: DataFrame) -> DataFrame:
+    """The cards of listing pages that arrive after their day has closed, with the columns of ``settled_cards``.
+
+    Cards without a reason of their own get ``late``; replaying their window brings them in.
+    A page that arrives in the very batch that closes its day can come out here and there.
+    """
+    # Rows aren't filtered here: Spark would do so before it reads their times for the watermark.
+    html = F.when(F.col("kind") == "listing", F.col("html"))
+    part = F.pmod("page_id", F.lit(_LATE_GROUPS)).alias("part")
+    dated = pages.select("page_id", "kind", "url", utc_date("fetched_at").alias("day"), "http_status", html.alias("html"), "fetched_at", part)
+    schema = "page_id long, kind string, url string, day date, http_status int, html string"
+    late = dated.groupBy("day", "part").applyInPandasWithState(
+        _only_late, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    cards = X.with_cards(late).select("page_id", "day", F.inline("cards"))
+    return cards.select(
+        *_CARD[:-2],
+        F.substring("link", 1, X.MAX_LINK_CHARS).alias("link"),
+        F.coalesce(X.reject_reason(F.lit(True)), F.lit("late")).alias("reason"),
+        F.col("day").alias("date"),
+        F.lit(None).cast("string").alias("text"),
+    )
 
 
 def end_of_pages(spark: SparkSession, source: str, day: str) -> None:

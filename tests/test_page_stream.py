@@ -65,3 +65,31 @@ def test_cards_wait_for_the_end_of_their_day(spark, tmp_path):
     records, rejects = X.ingest(pages)
     assert sorted(map(repr, found)) == sorted(map(repr, records.select(*found[0].__fields__).collect()))
     assert sorted(S.read_page_rejects(spark, out).collect()) == sorted(rejects.collect())
+
+
+def test_pages_of_closed_days_are_rejected_as_late(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    schema = spark.createDataFrame([], tables.RAW_PAGES_SCHEMA).schema
+    batches = [
+        [listing(1, at(5, 10), card("/a")), posting(2, at(5, 11), "/a", "in time"), posting(3, at(9, 12), "/a", "days later")],
+        [listing(4, at(5, 12), card("/a"), card("/b", "")), posting(5, at(5, 13), "/a", "too late"), listing(6, at(9, 13), card("/a"))],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, "page_id long, kind string, search_id long, url string, fetched_at timestamp, http_status int, html string").select(
+            *schema.names
+        ).coalesce(1).write.mode("append").parquet(source)
+        S.page_ingest_stream(spark, source, out, checkpoint).awaitTermination()
+    assert [(r.page_id, r.text) for r in S.read_page_records(spark, out).collect()] == [(1, "in time ")]
+    rejects = sorted((r.page_id, r.pos, r.reason) for r in S.read_page_rejects(spark, out).collect())
+    assert rejects == [(4, 0, "late"), (4, 1, "empty_title")]
+
+
+def test_no_python_call_for_each_posting_url(spark, tmp_path):
+    """Only the check for late pages runs in Python; it looks at a day's pages in a few groups."""
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    schema = spark.createDataFrame([], tables.RAW_PAGES_SCHEMA).schema
+    spark.createDataFrame([listing(1, at(5, 10), *(card(f"/{i}") for i in range(50)))], schema).write.parquet(source)
+    query = S.page_ingest_stream(spark, source, out, checkpoint)
+    query.awaitTermination()
+    states = {o["operatorName"]: o["numRowsTotal"] for o in query.lastProgress["stateOperators"]}
+    assert states == {"stateStoreSave": 50, "applyInPandasWithState": 0}
