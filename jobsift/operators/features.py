@@ -53,14 +53,24 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
 def term_counts(postings: DataFrame, num_buckets: int = NUM_BUCKETS, stop_words=None) -> DataFrame:
     """``(job_id, bucket, tf)``: bigram occurrences per posting and bucket.
 
-    All bigrams of a posting come from one input row, so the map-side partial
-    aggregate already completes each posting's counts; only the compact
-    per-bucket rows are shuffled.
+    Each ``job_id`` comes in one row, so its counts are finished there: equal buckets stand
+    together in the sorted array, and a run's length is the count. Nothing is grouped over
+    rows, so a task needs memory for one text, however many it reads.
     """
-    grams = _exploded_bigrams(postings, stop_words)
-    return grams.groupBy("job_id", md5_bucket(F.col("bigram"), num_buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("tf")
+    tokens = _filtered_tokens(spread_by_key(postings.select("job_id", "text"), "job_id"), "text", stop_words)
+    buckets = F.transform(bigrams(F.col("tokens")), lambda b: md5_bucket(b, num_buckets))
+    rows = tokens.select("job_id", F.sort_array(buckets).alias("_buckets"))
+    at = F.col("_buckets")
+    # The last place of each run; the one before it ends the run before.
+    ends = F.filter(F.transform(at, lambda b, i: F.when(~b.eqNullSafe(F.get(at, i + 1)), i)), lambda i: i.isNotNull())
+    runs = rows.withColumn("_ends", ends)
+    counts = F.transform(
+        "_ends",
+        lambda end, k: F.struct(
+            F.get(at, end).alias("bucket"), (end - F.coalesce(F.get("_ends", k - 1), F.lit(-1))).cast("bigint").alias("tf")
+        ),
     )
+    return runs.select("job_id", F.inline(counts))
 
 
 def posting_count(postings: DataFrame) -> Column:
